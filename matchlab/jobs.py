@@ -31,6 +31,7 @@ from matchlab.plans import modeling
 from matchlab.plans import profile as profile_plan
 from matchlab.sources import deliveries, loader
 from matchlab.sources.tables import read_table
+from matchlab.streaming import deliveries as stream_ops
 
 _lock = threading.Lock()
 _written: dict[tuple, str] = {}
@@ -390,3 +391,254 @@ def evaluate_scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tipster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_plan.tipster_leaderboard(_scored(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+
+
+# ---------------------------------------------------------------------------
+# Models: frames, split, fits, calibration, experiments
+
+_models: dict[tuple, str] = {}
+
+
+def _features_for(spark: SparkSession, data_dir: str, leak_free: bool) -> DataFrame:
+    return leak_free_features(spark, data_dir) if leak_free else match_features(spark, data_dir)
+
+
+def _split(spark: SparkSession, data_dir: str, feature_set: int = 7, leak_free: bool = False) -> DataFrame:
+    """Complete rows of a set with ``is_test``, ``class_rank`` and ``fold`` (written once)."""
+    def build():
+        frame = modeling.model_frame(_features_for(spark, data_dir, leak_free), feature_set)
+        return modeling.stratified_split(frame)
+    key = f"split_set{feature_set}" + ("_leak_free" if leak_free else "")
+    return _reuse_or_write(spark, data_dir, key, build)
+
+
+def _model_key(spark: SparkSession, data_dir: str, key: str) -> tuple:
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), key, _fingerprint(data_dir))
+
+
+def _fitted(spark: SparkSession, data_dir: str, feature_set: int = 7,
+            leak_free: bool = False) -> modeling.OutcomeModel:
+    """The set's model fitted on its training rows; saved once, then loaded."""
+    key = f"model_set{feature_set}" + ("_leak_free" if leak_free else "")
+    ident = _model_key(spark, data_dir, key)
+    with _lock:
+        path = _models.get(ident)
+    if path and storage.exists(path + "/_SUCCESS"):
+        return modeling.OutcomeModel.load(spark, path)
+    split = _split(spark, data_dir, feature_set, leak_free)
+    model = modeling.fit_outcome_model(split.where(~F.col("is_test")))
+    path = storage.run_dir(spark, key)
+    model.save(spark, path)
+    with _lock:
+        _models[ident] = path
+    return model
+
+
+def model_frame(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    """Complete rows of one feature set: match_id, Result and the features array."""
+    return modeling.model_frame(match_features(spark, data_dir), feature_set)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    return _split(spark, data_dir, feature_set).select("match_id", "Result", "is_test")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    return (_split(spark, data_dir, feature_set).where(~F.col("is_test"))
+            .select("match_id", "Result", "fold"))
+
+
+def fit_outcome_model(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    """Weights and intercepts (position 0) of the set's fitted model, per class."""
+    return modeling.model_weights(spark, _fitted(spark, data_dir, feature_set))
+
+
+def _scored_test_rows(spark: SparkSession, data_dir: str, feature_set: int = 7,
+                      leak_free: bool = False) -> DataFrame:
+    model = _fitted(spark, data_dir, feature_set, leak_free)
+    return modeling.score(model, _split(spark, data_dir, feature_set, leak_free).where(F.col("is_test")))
+
+
+def predict_probabilities(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    return _scored_test_rows(spark, data_dir, feature_set).select("match_id", "Result", "probability")
+
+
+def predict_outcome(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    return _scored_test_rows(spark, data_dir, feature_set).select("match_id", "Result", "prediction")
+
+
+def _write_scored(spark: SparkSession, data_dir: str, key: str, leak_free: bool) -> DataFrame:
+    def build():
+        return _scored_test_rows(spark, data_dir, 7, leak_free).select(
+            "match_id", "Result", "p0", "p1", "p2", "prediction")
+    return _reuse_or_write(spark, data_dir, key, build)
+
+
+def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 36-feature model (saved) and write its scored held-out matches."""
+    return _write_scored(spark, data_dir, "scored_test_rows", leak_free=False)
+
+
+def leak_free_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 36-feature model on features built from earlier matches only."""
+    return _write_scored(spark, data_dir, "scored_test_rows_leak_free", leak_free=True)
+
+
+def _calibration(spark: SparkSession, data_dir: str, feature_set: int = 5):
+    """Five fold models and fifteen curves for a set, saved once and loaded afterwards."""
+    key = f"calibration_set{feature_set}"
+    ident = _model_key(spark, data_dir, key)
+    with _lock:
+        path = _models.get(ident)
+    if path and storage.exists(f"{path}/fold_{modeling.N_FOLDS - 1}/curve_2"):
+        return modeling.load_calibration(spark, path)
+    train = _split(spark, data_dir, feature_set).where(~F.col("is_test"))
+    models, curves = modeling.fit_calibration(train)
+    path = storage.run_dir(spark, key)
+    modeling.save_calibration(spark, models, curves, path)
+    with _lock:
+        _models[ident] = path
+    return models, curves
+
+
+def fit_isotonic_calibration(spark: SparkSession, data_dir: str, feature_set: int = 5) -> DataFrame:
+    models, curves = _calibration(spark, data_dir, feature_set)
+    train = _split(spark, data_dir, feature_set).where(~F.col("is_test"))
+    return modeling.curve_points(train, models, curves)
+
+
+def _calibrated_test_rows(spark: SparkSession, data_dir: str, feature_set: int = 5) -> DataFrame:
+    models, curves = _calibration(spark, data_dir, feature_set)
+    test = _split(spark, data_dir, feature_set).where(F.col("is_test")).select("match_id", "Result", "features")
+    return modeling.calibrated_scores(test, models, curves)
+
+
+def calibrated_probabilities(spark: SparkSession, data_dir: str, feature_set: int = 5) -> DataFrame:
+    return _calibrated_test_rows(spark, data_dir, feature_set).select("match_id", "Result", "probability")
+
+
+def calibrated_outcome_model(spark: SparkSession, data_dir: str, feature_set: int = 5) -> DataFrame:
+    """Raw and calibrated Brier scores of the set's model on the same test rows."""
+    raw = _scored_test_rows(spark, data_dir, feature_set).select(
+        F.lit("raw").alias("variant"), "match_id", F.col("Result").alias("label"), "p0", "p1", "p2",
+        "prediction")
+    cal = _calibrated_test_rows(spark, data_dir, feature_set).select(
+        F.lit("calibrated").alias("variant"), "match_id", F.col("Result").alias("label"), "p0", "p1", "p2",
+        "prediction")
+    m = metric_plan.forecast_metrics(raw.unionByName(cal), ["variant"])
+    return m.select("variant", F.col("n").alias("n_test"), "brier_0", "brier_1", "brier_2", "brier_macro")
+
+
+def feature_set_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven feature sets: rows, split sizes, fit, and held-out metrics per set.
+
+    Each set drops its own incomplete rows before splitting, so test sets
+    differ; the counts are reported beside the metrics.
+    """
+    parts = []
+    for s in sorted(modeling.FEATURE_SETS):
+        model = _fitted(spark, data_dir, s)
+        split = _split(spark, data_dir, s)
+        scored = (modeling.score(model, split.where(F.col("is_test")))
+                  .select(F.lit(s).alias("feature_set"), F.col("Result").alias("label"), "p0", "p1", "p2",
+                          "prediction"))
+        sizes = split.agg(F.count(F.lit(1)).alias("n_rows"),
+                          F.count(F.when(F.col("is_test"), 1)).alias("n_test")).select(
+            F.lit(s).alias("feature_set"), "n_rows", "n_test")
+        m = metric_plan.forecast_metrics(scored, ["feature_set"]).drop("n")
+        f1 = (metric_plan.classification_report(scored, ["feature_set"]).where(F.col("row") == "macro")
+              .select("feature_set", F.col("f1").alias("f1_macro")))
+        cm = metric_plan.confusion_counts(scored, ["feature_set"]).select(
+            "feature_set", F.array(*[F.col(f"c{t}{p}") for t in range(3) for p in range(3)]).alias("confusion"))
+        parts.append(sizes.join(m, "feature_set").join(f1, "feature_set").join(cm, "feature_set")
+                     .withColumns({"n_features": F.lit(len(modeling.FEATURE_SETS[s])),
+                                   "iterations": F.lit(model.iterations),
+                                   "gradient_max": F.lit(model.gradient_max)}))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("feature_set").cast("int"), F.col("n_features").cast("int"), "n_rows",
+                      (F.col("n_rows") - F.col("n_test")).alias("n_train"), "n_test", "accuracy", "f1_macro",
+                      "brier_0", "brier_1", "brier_2", "brier_macro", "confusion",
+                      F.col("iterations").cast("int"), "gradient_max")
+
+
+def time_split_backtest(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+    """Season-by-season backtest: train on all earlier seasons, score the held-out season.
+
+    Seasons are the ``season_label`` of each match's file; features come from
+    earlier matches only, so no score leaks into its own row.  For every
+    season with earlier complete rows, one model is fitted (one distributed
+    Newton fit each) and the season's matches are scored; one row per
+    season with counts and metrics.
+    """
+    seasons_of_files = deliveries.latest_deliveries(read_table(spark, data_dir, "season_files")).select(
+        F.col("file_name").alias("SeasonFile"), "season_label")
+    feats = _features_for(spark, data_dir, True)
+    def build():
+        frame = modeling.model_frame(feats, feature_set)
+        return frame.join(feats.select("match_id", "SeasonFile"), "match_id").join(seasons_of_files, "SeasonFile")
+    rows = _reuse_or_write(spark, data_dir, f"backtest_frame_set{feature_set}", build)
+    labels = [r["season_label"] for r in rows.select("season_label").distinct().orderBy("season_label").collect()]
+    parts = []
+    for i, season in enumerate(labels[1:], start=1):
+        train = rows.where(F.col("season_label") < season)
+        model = modeling.fit_outcome_model(train)
+        scored = (modeling.score(model, rows.where(F.col("season_label") == season))
+                  .select(F.lit(season).alias("season_label"), F.col("Result").alias("label"),
+                          "p0", "p1", "p2", "prediction"))
+        m = metric_plan.forecast_metrics(scored, ["season_label"])
+        parts.append(m.withColumns({"n_train": F.lit(model.n_train).cast("long"),
+                                    "iterations": F.lit(model.iterations).cast("int")}))
+    if not parts:
+        return spark.createDataFrame([], "season_label string, n_train long, n bigint, accuracy double, "
+                                         "brier_0 double, brier_1 double, brier_2 double, brier_macro double, "
+                                         "iterations int")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("season_label", "n_train", F.col("n").alias("n_test"), "accuracy",
+                      "brier_0", "brier_1", "brier_2", "brier_macro", "iterations")
+
+
+# ---------------------------------------------------------------------------
+# Upserts of redelivered files
+
+# 2015-01-01 00:00 UTC: deliveries before it form the initial match table.
+MERGE_CUTOFF_EPOCH = 1420070400
+
+
+def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line with its delivery's metadata (the input of the upserts)."""
+    mr, sf = _raw(spark, data_dir)
+    return mr.select(*loader.LINE_COLUMNS).join(sf.select(*stream_ops.DELIVERY_META), "file_id")
+
+
+def merge_redelivered_files(spark: SparkSession, data_dir: str,
+                            cutoff_epoch: int = MERGE_CUTOFF_EPOCH) -> DataFrame:
+    """Write the match table of early deliveries, then upsert later ones by file name.
+
+    The initial table holds the deliveries before the cutoff.  Later
+    deliveries are merged one delivery year at a time in delivered_at order;
+    each merge replaces the partitions of the file names it carries (newest
+    delivery wins) and adds new files.  The last merge is applied twice to
+    show that a repeated merge changes nothing.  Returns the final table's
+    match_id, SeasonFile, Result and delivered_at.
+    """
+    table_dir = storage.run_dir(spark, "merged_matches")
+    lines = delivery_lines(spark, data_dir)
+    cutoff = F.timestamp_seconds(F.lit(cutoff_epoch))
+    stream_ops.apply_deliveries(lines.where(F.col("delivered_at") < cutoff), table_dir, 0).unpersist()
+    later = lines.where(F.col("delivered_at") >= cutoff).withColumn("_year", F.year("delivered_at"))
+    years = [r["_year"] for r in read_table(spark, data_dir, "season_files")
+             .where(F.col("delivered_at") >= cutoff).select(F.year("delivered_at").alias("_year"))
+             .distinct().orderBy("_year").collect()]
+    batch_id = 0
+    for year in years:
+        batch_id += 1
+        stream_ops.apply_deliveries(later.where(F.col("_year") == year).drop("_year"),
+                                    table_dir, batch_id).unpersist()
+    if years:
+        stream_ops.apply_deliveries(later.where(F.col("_year") == years[-1]).drop("_year"),
+                                    table_dir, batch_id + 1).unpersist()
+    return stream_ops.read_match_table(spark, table_dir).select("match_id", "SeasonFile", "Result", "delivered_at")

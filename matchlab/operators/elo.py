@@ -80,7 +80,7 @@ def elo_pools(matches: DataFrame) -> DataFrame:
 ELO_SCHEMA = "match_id long, ELO_Home double, ELO_Away double, ELO_Diff double"
 
 
-def _elo_pass(k: float, start: float):
+def elo_pass(k: float, start: float):
     """A per-partition Elo fold over rows sorted by (pool, date, match_id)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,7 +123,7 @@ def elo_ratings(matches: DataFrame, k: float = DEFAULT_K, start: float = DEFAULT
     narrow = (matches.select("match_id", "match_date", "HomeTeam", "AwayTeam", "Result")
               .join(pools.select(F.col("team").alias("HomeTeam"), "pool_id"), "HomeTeam"))
     ordered = narrow.repartition("pool_id").sortWithinPartitions("pool_id", "match_date", "match_id")
-    return ordered.mapInPandas(_elo_pass(k, start), ELO_SCHEMA)
+    return ordered.mapInPandas(elo_pass(k, start), ELO_SCHEMA)
 
 
 def elo_expected_score(ratings: DataFrame) -> DataFrame:

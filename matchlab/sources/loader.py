@@ -39,11 +39,11 @@ def reject_reason(date: Column, home: Column, away: Column, match_date: Column)
             .when(match_date.isNull(), F.lit("bad_date")))
 
 
-def typed_matches(lines: DataFrame) -> DataFrame:
+def typed_matches(lines: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """Turn current lines (with ``file_name`` and ``competition_code``) into matches.
 
     Shared by the batch loader, the merge and the streaming ingest, so all
-    three produce identical rows.
+    three produce identical rows; ``carry`` names extra line columns to keep.
     """
     dated = lines.withColumn("match_date", parse_match_date(F.col("Date")))
     kept = dated.where(reject_reason(F.col("Date"), F.col("HomeTeam"), F.col("AwayTeam"),
@@ -55,16 +55,16 @@ def typed_matches(lines: DataFrame) -> DataFrame:
         "match_date", "HomeTeam", "AwayTeam",
         F.col("FTHG").cast("int").alias("FTHG"), F.col("FTAG").cast("int").alias("FTAG"),
         "FTR", encode_result(F.col("FTR")).alias("Result"),
-        *[clean_price(F.col(p)).alias(p) for p in ("B365H", "B365D", "B365A")])
+        *[clean_price(F.col(p)).alias(p) for p in ("B365H", "B365D", "B365A")], *carry)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """Lines that ``typed_matches`` drops, with the reason."""
     dated = lines.withColumn("match_date", parse_match_date(F.col("Date")))
     reason = reject_reason(F.col("Date"), F.col("HomeTeam"), F.col("AwayTeam"), F.col("match_date"))
     return (dated.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select(F.col("row_id").alias("match_id"), F.col("file_name").alias("SeasonFile"),
-                    "line_no", "reason"))
+                    "line_no", "reason", *carry))
 
 
 LINE_COLUMNS = ["row_id", "file_id", "line_no", "Date", "HomeTeam", "AwayTeam",

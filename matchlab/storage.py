@@ -20,29 +20,39 @@ OUTPUT_CONF = "matchlab.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _setting(spark: SparkSession, key: str) -> str | None:
+    value = spark.conf.get(key, None)
+    if not value:
+        value = spark.sparkContext.getConf().get(key, None)
+    return value or None
+
+
+_local_fallback: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for durable output.
 
-    Reads ``matchlab.output.dir`` first, then ``spark.checkpoint.dir``.  When
-    neither is set, a local-mode session gets a fresh temporary folder (and it
-    is recorded as its checkpoint folder); any other master raises, because a
+    Reads ``matchlab.output.dir`` first, then ``spark.checkpoint.dir``, then
+    the checkpoint folder already set on the context.  When none is set, a
+    local-mode session gets one fresh temporary folder per application (used
+    as its checkpoint folder too); any other master raises, because a
     machine-local folder is invisible to the other executors.
     """
-    conf = spark.conf
-    path = conf.get(OUTPUT_CONF, None) or conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = (_setting(spark, OUTPUT_CONF) or _setting(spark, CHECKPOINT_CONF)
+            or spark.sparkContext.getCheckpointDir())
     if path:
         return str(path).rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir (or matchlab.output.dir) to a shared "
             "folder; a machine-local folder cannot serve a cluster")
-    path = tempfile.mkdtemp(prefix="matchlab-")
-    conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    app = sc.applicationId
+    if app not in _local_fallback:
+        _local_fallback[app] = tempfile.mkdtemp(prefix="matchlab-")
+    sc.setCheckpointDir(_local_fallback[app])
+    return _local_fallback[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -51,7 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    path = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+    path = _setting(spark, CHECKPOINT_CONF) or shared_dir(spark)
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
