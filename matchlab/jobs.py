@@ -35,6 +35,14 @@ from matchlab.streaming import deliveries as stream_ops
 
 _lock = threading.Lock()
 _written: dict[tuple, str] = {}
+_models: dict[tuple, str] = {}
+
+
+def forget_written() -> None:
+    """Forget the tables and models written in this process, so the next job rebuilds them."""
+    with _lock:
+        _written.clear()
+        _models.clear()
 
 
 def _fingerprint(data_dir: str) -> tuple:
@@ -208,18 +216,24 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reuse_or_write(spark, data_dir, "leak_free_features", build)
 
 
+def _form_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, gap, season and venue columns per match (no Elo or head-to-head work)."""
+    return form_ops.match_form_features(matches(spark, data_dir))
+
+
 def team_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_features(spark, data_dir).select("match_id", "HomePoints", "AwayPoints",
-                                                  "Home_GF_roll", "Home_GA_roll", "Home_PTS_roll",
-                                                  "Away_GF_roll", "Away_GA_roll", "Away_PTS_roll")
+    points = form_ops.with_points(matches(spark, data_dir)).select("match_id", "HomePoints", "AwayPoints")
+    return points.join(_form_features(spark, data_dir), "match_id", "left").select(
+        "match_id", "HomePoints", "AwayPoints", "Home_GF_roll", "Home_GA_roll", "Home_PTS_roll",
+        "Away_GF_roll", "Away_GA_roll", "Away_PTS_roll")
 
 
 def gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_features(spark, data_dir).select("match_id", *form_ops.GAP_COLUMNS)
+    return _form_features(spark, data_dir).select("match_id", *form_ops.GAP_COLUMNS)
 
 
 def team_strength_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_features(spark, data_dir).select(
+    return _form_features(spark, data_dir).select(
         "match_id", "Home_Season_PTS_avg", "Away_Season_PTS_avg", "Home_Season_GF_avg", "Away_Season_GF_avg",
         "Home_Season_GA_avg", "Away_Season_GA_avg", "Season_PTS_gap", "Season_GF_gap", "Season_GA_gap",
         "PTS_gap_split", "GF_gap_split", "GA_gap_split")
@@ -255,7 +269,14 @@ def build_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_features(spark, data_dir).select("match_id", *feature_plan.ELO_COLUMNS)
+    """Pre-match ratings per match: read from the feature table when this process
+    already wrote it, else computed from the match table alone."""
+    ident = (spark.sparkContext.applicationId, os.path.abspath(data_dir), "features", _fingerprint(data_dir))
+    with _lock:
+        written = _written.get(ident)
+    if written:
+        return match_features(spark, data_dir).select("match_id", *feature_plan.ELO_COLUMNS)
+    return elo_ops.elo_ratings(matches(spark, data_dir))
 
 
 def elo_expected_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +417,6 @@ def tipster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Models: frames, split, fits, calibration, experiments
 
-_models: dict[tuple, str] = {}
 
 
 def _features_for(spark: SparkSession, data_dir: str, leak_free: bool) -> DataFrame:

@@ -39,30 +39,45 @@ def team_edges(matches: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("team"), F.col("a").alias("other"), "first_match"))
 
 
-def rating_pools(matches: DataFrame, max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
+def rating_pools(matches: DataFrame, seed: str | None = "league",
+                 max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
     """Connected components of the team graph: one row per team with its pool.
 
-    ``pool_id`` is the smallest match_id of any match in the pool.  Each team
-    starts with the smallest match_id of its own matches and repeatedly takes
-    the minimum over its opponents until nothing changes.  Labels are
-    checkpointed every round so the plan does not grow with the rounds and a
-    lost executor only recomputes one round.
+    ``pool_id`` is the smallest match_id of any match in the pool.  Labels
+    start from ``seed`` (by default the competition: every team gets the
+    smallest first-match id of the competitions it plays in), so when
+    competitions are already closed the first round only confirms them.
+    Each round every team takes the minimum label of its opponents until
+    nothing changes; labels are checkpointed every round so the plan does
+    not grow with the rounds and a lost executor only recomputes one round.
+    Teams are never assumed to stay in one competition: a team playing in
+    two joins their pools.
     """
     ensure_checkpoint_dir(matches.sparkSession)
     edges = team_edges(matches).checkpoint()
-    labels = edges.groupBy("team").agg(F.min("first_match").alias("pool_id")).checkpoint()
+    firsts = (matches.select(F.explode(F.array("HomeTeam", "AwayTeam")).alias("team"), "match_id")
+              .groupBy("team").agg(F.min("match_id").alias("first_match")))
+    if seed and seed in matches.columns:
+        seeds = matches.groupBy(seed).agg(F.min("match_id").alias("_s"))
+        start = (matches.select(seed, F.explode(F.array("HomeTeam", "AwayTeam")).alias("team"))
+                 .join(seeds, seed).groupBy("team").agg(F.min("_s").alias("label")))
+    else:
+        start = firsts.select("team", F.col("first_match").alias("label"))
+    labels = start.checkpoint()
     for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("team", "other").withColumnRenamed("pool_id", "offer"),
+        offered = (edges.join(labels.withColumnRenamed("team", "other").withColumnRenamed("label", "offer"),
                               "other")
                    .groupBy("team").agg(F.min("offer").alias("offer")))
         updated = (labels.join(offered, "team", "left")
-                   .select("team", F.least("pool_id", F.coalesce("offer", "pool_id")).alias("pool_id"),
-                           (F.col("offer") < F.col("pool_id")).alias("_changed"))
+                   .select("team", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                           (F.col("offer") < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            return labels
+            pool_ids = (labels.join(firsts, "team").groupBy("label")
+                        .agg(F.min("first_match").alias("pool_id")))
+            return labels.join(pool_ids, "label").select("team", "pool_id")
     raise RuntimeError(f"rating pools did not settle within {max_rounds} rounds")
 
 
