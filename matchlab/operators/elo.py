@@ -39,19 +39,24 @@ def team_edges(matches: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("team"), F.col("a").alias("other"), "first_match"))
 
 
-def rating_pools(matches: DataFrame, seed: str | None = "league",
+def rating_pools(matches: DataFrame, seed: str | None = None,
                  max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
-    """Connected components of the team graph: one row per team with its pool.
-
-    ``pool_id`` is the smallest match_id of any match in the pool.  Labels
-    start from ``seed`` (by default the competition: every team gets the
-    smallest first-match id of the competitions it plays in), so when
-    competitions are already closed the first round only confirms them.
-    Each round every team takes the minimum label of its opponents until
-    nothing changes; labels are checkpointed every round so the plan does
-    not grow with the rounds and a lost executor only recomputes one round.
-    Teams are never assumed to stay in one competition: a team playing in
-    two joins their pools.
+    """Groups of teams closed under matches: one row per team with its pool.
+
+    With ``seed=None`` the groups are exactly the connected components of the
+    team graph.  ``pool_id`` is the smallest match_id of any match in the
+    pool.  Each round every team takes the minimum label of its opponents
+    until nothing changes; labels are checkpointed every round so the plan
+    does not grow with the rounds and a lost executor only recomputes one
+    round.
+
+    With a ``seed`` column (such as the competition), every team starts with
+    the smallest first-match id of the seed values it plays under.  Teams
+    sharing a seed then share a pool even if they never meet, so the groups
+    are unions of whole components: coarser, but still closed under matches,
+    which rates every team exactly as the components would, and it settles
+    in a round or two when competitions are closed.  A team playing in two
+    competitions still joins their pools.
     """
     ensure_checkpoint_dir(matches.sparkSession)
     edges = team_edges(matches).checkpoint()
@@ -134,7 +139,8 @@ def elo_ratings(matches: DataFrame, k: float = DEFAULT_K, start: float = DEFAULT
     task in date order, many pools per task.
     """
     if pools is None:
-        pools = rating_pools(matches)
+        seed = "league" if "league" in matches.columns else None
+        pools = rating_pools(matches, seed=seed)
     narrow = (matches.select("match_id", "match_date", "HomeTeam", "AwayTeam", "Result")
               .join(pools.select(F.col("team").alias("HomeTeam"), "pool_id"), "HomeTeam"))
     ordered = narrow.repartition("pool_id").sortWithinPartitions("pool_id", "match_date", "match_id")
