@@ -83,11 +83,24 @@ def _raw(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "match_rows"), read_table(spark, data_dir, "season_files")
 
 
+# Write tasks per league: a league holding a large share of all matches is
+# spread over this many tasks (and files) instead of landing in one.
+LEAGUE_WRITE_BUCKETS = 16
+
+
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed match table, written once (partitioned by league) and read back."""
+    """The typed match table, written once (partitioned by league) and read back.
+
+    One shuffle on (league, hash bucket of match_id) precedes the write, so
+    each task writes few league folders, file counts stay bounded however
+    many input splits there are, and a hot league is spread over
+    ``LEAGUE_WRITE_BUCKETS`` tasks.
+    """
     def build():
         mr, sf = _raw(spark, data_dir)
-        return loader.load_season_files(mr, sf).sortWithinPartitions("league", "match_date")
+        bucket = F.pmod(F.xxhash64("match_id"), F.lit(LEAGUE_WRITE_BUCKETS))
+        return (loader.load_season_files(mr, sf).repartition("league", bucket)
+                .sortWithinPartitions("league", "match_date", "match_id"))
     df = _reuse_or_write(spark, data_dir, "matches", build, ["league"])
     return _ordered(df, loader.MATCH_COLUMNS).withColumn("match_date", F.col("match_date").cast("date"))
 
