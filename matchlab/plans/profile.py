@@ -113,8 +113,9 @@ def competition_profile(matches: DataFrame, competitions: DataFrame) -> DataFram
              .groupBy("league").agg(F.count(F.lit(1)).alias("n_teams")))
     known = F.col("_h") + F.col("_d") + F.col("_a")
     stats = per_league.join(seasons, "league").join(teams, "league")
-    # competitions is a fixed reference list of a few dozen rows
-    return (F.broadcast(competitions.select("competition_code", "competition_name"))
+    # no broadcast hint: adaptive execution broadcasts the competition list
+    # once it has measured it as small
+    return (competitions.select("competition_code", "competition_name")
             .join(stats, F.col("competition_code") == F.col("league"), "left")
             .select("competition_code", "competition_name",
                     F.coalesce("n_seasons", F.lit(0)).cast("long").alias("n_seasons"),
