@@ -358,7 +358,8 @@ def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_plan.preview_matches(match_features(spark, data_dir))
+    # the previewed columns are all per-match: no team window is needed
+    return profile_plan.preview_matches(feature_plan.basic_match_features(matches(spark, data_dir)))
 
 
 def duplicate_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +384,9 @@ def competition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metric_plan.market_baseline_metrics(match_features(spark, data_dir))
+    # the market probabilities depend on a match's own prices only, so they
+    # come straight from the match table (same rows as the feature table)
+    return metric_plan.market_baseline_metrics(feature_plan.basic_match_features(matches(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
