@@ -603,36 +603,35 @@ def time_split_backtest(spark: SparkSession, data_dir: str, feature_set: int = 7
     """Season-by-season backtest: train on all earlier seasons, score the held-out season.
 
     Seasons are the ``season_label`` of each match's file; features come from
-    earlier matches only, so no score leaks into its own row.  For every
-    season with earlier complete rows, one model is fitted (one distributed
-    Newton fit each) and the season's matches are scored; one row per
-    season with counts and metrics.
+    earlier matches only, so no score leaks into its own row.  Every season
+    with earlier complete rows gets its own model, and all of them are
+    fitted together (each Newton pass serves every expanding window at
+    once).  One row per held-out season with counts and metrics.
     """
     seasons_of_files = deliveries.latest_deliveries(read_table(spark, data_dir, "season_files")).select(
         F.col("file_name").alias("SeasonFile"), "season_label")
     feats = _features_for(spark, data_dir, True)
+
     def build():
         frame = modeling.model_frame(feats, feature_set)
         return frame.join(feats.select("match_id", "SeasonFile"), "match_id").join(seasons_of_files, "SeasonFile")
     rows = _reuse_or_write(spark, data_dir, f"backtest_frame_set{feature_set}", build)
+    # one label per season: a few dozen values, whatever the data size
     labels = [r["season_label"] for r in rows.select("season_label").distinct().orderBy("season_label").collect()]
-    parts = []
-    for i, season in enumerate(labels[1:], start=1):
-        train = rows.where(F.col("season_label") < season)
-        model = modeling.fit_outcome_model(train)
-        scored = (modeling.score(model, rows.where(F.col("season_label") == season))
-                  .select(F.lit(season).alias("season_label"), F.col("Result").alias("label"),
-                          "p0", "p1", "p2", "prediction"))
-        m = metric_plan.forecast_metrics(scored, ["season_label"])
-        parts.append(m.withColumns({"n_train": F.lit(model.n_train).cast("long"),
-                                    "iterations": F.lit(model.iterations).cast("int")}))
-    if not parts:
-        return spark.createDataFrame([], "season_label string, n_train long, n bigint, accuracy double, "
+    index = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
+    rows = rows.withColumn("_g", index[F.col("season_label")].cast("long"))
+    models = modeling.fit_expanding_models(rows, list(range(1, len(labels))))
+    if not models:
+        return spark.createDataFrame([], "season_label string, n_train long, n_test bigint, accuracy double, "
                                          "brier_0 double, brier_1 double, brier_2 double, brier_macro double, "
                                          "iterations int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # one small row per held-out season: the model fitted on the seasons before it
+    table = modeling.model_table(spark, models, "_g")
+    facts = spark.createDataFrame([(int(i), int(m.n_train), int(m.iterations)) for i, m in models.items()],
+                                  "_g long, n_train long, iterations int")
+    scored = modeling.score_by_key(rows, table, "_g").select(
+        "_g", "season_label", F.col("Result").alias("label"), "p0", "p1", "p2", "prediction")
+    out = metric_plan.forecast_metrics(scored, ["_g", "season_label"]).join(F.broadcast(facts), "_g")
     return out.select("season_label", "n_train", F.col("n").alias("n_test"), "accuracy",
                       "brier_0", "brier_1", "brier_2", "brier_macro", "iterations")
 

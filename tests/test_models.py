@@ -167,3 +167,32 @@ def test_train_outcome_model_beats_the_majority_class(spark, data_root):
     assert weights == 3 * 37
     train = jobs._split(spark, d, 7).where(~F.col("is_test")).select("features", "Result").toPandas()
     assert np.abs(_gradient(jobs._fitted(spark, d, 7), train)).max() < 1e-4
+
+
+def test_expanding_models_equal_separate_fits(spark):
+    frame = _frame(spark, (50, 35, 25))
+    rows = frame.withColumn("_g", F.pmod(F.col("match_id"), F.lit(4)))
+    models = modeling.fit_expanding_models(rows, [1, 2, 3, 4])
+    assert sorted(models) == [1, 2, 3, 4]
+    for cutoff, model in models.items():
+        part = rows.where(F.col("_g") < cutoff)
+        alone = modeling.fit_outcome_model(part)
+        assert model.n_train == part.count()
+        assert np.abs(_gradient(model, part.toPandas())).max() < 1e-8
+        assert np.allclose(model.weights, alone.weights, atol=1e-7)
+        assert np.allclose(model.intercepts, alone.intercepts, atol=1e-7)
+
+
+def test_keyed_scoring_equals_per_model_scoring(spark):
+    frame = _frame(spark, (30, 20, 15))
+    rows = frame.withColumn("_g", F.pmod(F.col("match_id"), F.lit(3)))
+    models = modeling.fit_expanding_models(rows, [1, 2, 3])
+    keyed = modeling.score_by_key(rows.withColumn("_g", F.col("_g") + 1).where(F.col("_g") <= 3),
+                                  modeling.model_table(spark, models, "_g"), "_g").toPandas()
+    for cutoff, model in models.items():
+        alone = modeling.score(model, rows.where(F.col("_g") == cutoff - 1)).toPandas().set_index("match_id")
+        part = keyed[keyed["_g"] == cutoff].set_index("match_id")
+        assert sorted(part.index) == sorted(alone.index)
+        for c in ("p0", "p1", "p2"):
+            assert np.allclose(part.loc[alone.index, c], alone[c], atol=1e-12)
+        assert (part.loc[alone.index, "prediction"] == alone["prediction"]).all()
