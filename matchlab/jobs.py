@@ -36,6 +36,7 @@ from matchlab.streaming import deliveries as stream_ops
 _lock = threading.Lock()
 _written: dict[tuple, str] = {}
 _models: dict[tuple, str] = {}
+_key_locks: dict[tuple, threading.RLock] = {}
 
 
 def forget_written() -> None:
@@ -56,19 +57,28 @@ def _fingerprint(data_dir: str) -> tuple:
     return tuple(stamps)
 
 
+def _key_lock(ident: tuple) -> threading.RLock:
+    with _lock:
+        return _key_locks.setdefault(ident, threading.RLock())
+
+
 def _reuse_or_write(spark: SparkSession, data_dir: str, key: str, build, partition_by=None) -> DataFrame:
-    """Write ``build()`` once per (input folder, key) and read it back afterwards."""
+    """Write ``build()`` once per (input folder, key) and read it back afterwards.
+
+    Jobs submitted from several threads at once wait for one another per
+    key, so a shared table is built once.
+    """
     ident = (spark.sparkContext.applicationId, os.path.abspath(data_dir), key, _fingerprint(data_dir))
-    with _lock:
-        path = _written.get(ident)
-    if path and storage.exists(path + "/_SUCCESS"):
-        df = spark.read.parquet(path)
-    else:
+    with _key_lock(ident):
+        with _lock:
+            path = _written.get(ident)
+        if path and storage.exists(path + "/_SUCCESS"):
+            return spark.read.parquet(path)
         path = storage.run_dir(spark, key)
         df = storage.write_table(build(), path, partition_by)
         with _lock:
             _written[ident] = path
-    return df
+        return df
 
 
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -571,9 +581,15 @@ def feature_set_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     Each set drops its own incomplete rows before splitting, so test sets
     differ; the counts are reported beside the metrics.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    sets = sorted(modeling.FEATURE_SETS)
+    # the seven fits are independent Spark jobs: submit them side by side
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        fitted = dict(zip(sets, pool.map(lambda s: _fitted(spark, data_dir, s), sets)))
     parts = []
-    for s in sorted(modeling.FEATURE_SETS):
-        model = _fitted(spark, data_dir, s)
+    for s in sets:
+        model = fitted[s]
         split = _split(spark, data_dir, s)
         scored = (modeling.score(model, split.where(F.col("is_test")))
                   .select(F.lit(s).alias("feature_set"), F.col("Result").alias("label"), "p0", "p1", "p2",
