@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab import storage
-from matchlab.llm import byte_pairs, shards, token_files
+from matchlab.llm import byte_pairs, byte_repeats, shards, token_files, word_windows
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,15 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def cut_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word windows that earlier documents have."""
+    cut = word_windows.remove_repeated_windows(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def cut_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occurred before."""
+    cut = byte_repeats.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
