@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab import storage
-from matchlab.llm import byte_pairs, byte_repeats, shards, token_files, word_windows
+from matchlab.llm import (
+    byte_pairs,
+    byte_repeats,
+    decontamination,
+    shards,
+    token_files,
+    url_templates,
+    word_windows,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +67,20 @@ def cut_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occurred before."""
     cut = byte_repeats.remove_repeated_bytes(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stems from benchmark items, and whether that contaminates it."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = decontamination.judge(documents, _table(spark, data_dir, "benchmark"))
+    return judged.select("doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"),
+                         F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules, and by path templates where no rule fits."""
+    rules = [url_templates.Rule("net", "/", False), url_templates.Rule("example.net", "/en/", True),
+             url_templates.Rule("example.com", "/de/", False), url_templates.Rule("org", "/fr/", True)]
+    return url_templates.filter_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict", "template")
