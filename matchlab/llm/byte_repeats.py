@@ -111,34 +111,32 @@ def _classify_runs(texts: DataFrame, width: int, gram: int, buckets: int) -> Dat
             for number, items in repeats.split_by_bucket((grams % np.uint64(buckets)).astype(np.int64)):
                 mine, gone, parts = items[sent[items]], items[repeated[items]], items[shared[items]]
                 rows.append((number, grams[mine].tobytes(), runs[mine].tobytes(), np.packbits(shared[mine]).tobytes(),
-                             *[repeats.pack(x[at]) for at in (mine, gone, parts) for x in (docs, places)]))
+                             *[repeats.pack(docs[at], places[at]) for at in (mine, gone, parts)]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 9])], names)
+                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 6])], names)
 
     def settle_bucket(rows: pa.Table) -> pa.Table:
         grams, runs = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("grams", "runs"))
-        known = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=len(g) // 8) for bits, g in
-                                zip(rows["many"].to_pylist(), rows["grams"].to_pylist())]).astype(bool)
-        docs, places, gone_docs, gone_places, part_docs, part_places = (
-            np.concatenate([repeats.unpack(x) for x in rows[name].to_pylist()]) for name in names[4:])
+        many = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=len(g) // 8) for bits, g in
+                               zip(rows["many"].to_pylist(), rows["grams"].to_pylist())]).astype(bool)
+        docs, places = repeats.unpack(rows["items"].to_pylist())
+        gone_docs, gone_places = repeats.unpack(rows["gone"].to_pylist())
+        part_docs, part_places = repeats.unpack(rows["parts"].to_pylist())
         repeated, _ = repeats.earliest(runs, docs)
         left = np.flatnonzero(~repeated)
         # equal runs of one document id stay apart, which only refines more than is needed
         _, group, count = np.unique(grams[left], return_inverse=True, return_counts=True)
-        many = np.bincount(group, weights=known[left], minlength=len(count)) > 0
-        shared = left[((count > 1) | many)[group] & ~known[left]]
-        none, part = np.full(len(part_docs) + len(shared), -1), np.full(repeated.sum() + len(gone_docs), -1)
-        distinct, lists = repeats.by_document(
-            np.concatenate([docs[repeated], gone_docs, docs[shared], part_docs]),
-            np.concatenate([places[repeated], gone_places, none]),
-            np.concatenate([part, places[shared], part_places]))
-        return pa.table({"doc_id": pa.array(distinct, pa.int64()), "repeated": lists[0], "shared": lists[1]})
-
-    names = ["bucket", "grams", "runs", "many", "docs", "places", "gone_docs", "gone_places", "part_docs", "part_places"]
+        mixed = (count > 1) | (np.bincount(group, weights=many[left], minlength=len(count)) > 0)
+        shared = left[mixed[group] & ~many[left]]
+        return repeats.replies(
+            buckets, repeated=(np.concatenate([docs[repeated], gone_docs]), np.concatenate([places[repeated], gone_places])),
+            shared=(np.concatenate([docs[shared], part_docs]), np.concatenate([places[shared], part_places])))
+
+    names = ["bucket", "grams", "runs", "many", "items", "gone", "parts"]
     packed = texts.mapInArrow(settle_stretches, "bucket long, " + ", ".join(f"{name} binary" for name in names[1:]))
-    found = packed.groupBy("bucket").applyInArrow(settle_bucket, "doc_id long, repeated array<long>, shared array<long>")
-    return found.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("repeated", "shared")])
+    found = packed.groupBy("bucket").applyInArrow(settle_bucket, "part long, repeated binary, shared binary")
+    return repeats.collect_replies(found, "repeated", "shared")
 
 
 def refined_buckets(sums: np.ndarray, starts: np.ndarray, width: int, gram: int) -> np.ndarray:
@@ -171,9 +169,9 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
 
     def suffixes(part: pa.RecordBatch) -> repeats.Items:
         keys, docs, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for doc, text, shared in zip(*(part.column(i) for i in range(3))):
+        for doc, text, shared in zip(part.column(0), repeats.text_bytes(part.column(1)), part.column(2)):
             starts = np.sort(_expand(shared.values.to_numpy()))
-            text = np.frombuffer(text.as_buffer(), np.uint8)
+            text = np.frombuffer(text, np.uint8)
             while len(starts):  # a few megabytes of a long text at a time
                 now, starts = np.split(starts, [np.searchsorted(starts, starts[0] + repeats.HASHED_BYTES)])
                 sums = hashing.byte_sums(text[now[0]:now[-1] + width])
@@ -182,14 +180,15 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
                 places.append(now)
         return np.concatenate(keys), np.concatenate(docs), np.concatenate(places)
 
-    with_shared = texts.join(runs, "doc_id").where(F.size("shared") > 0).select("doc_id", "text", "shared")
-    found = repeats.occurred_before(with_shared, "text", suffixes, buckets, within_documents=True)
+    whole = repeats.compress_texts(texts, "text")
+    with_shared = whole.join(runs.where(F.size("shared") > 0), "doc_id").select("doc_id", "frame", "shared")
+    found = repeats.occurred_before(with_shared, "frame", suffixes, buckets, within_documents=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", repeats.HASHED_BYTES):
+        for part in slices(batches, "frame", repeats.HASHED_BYTES):
             rows = []
-            for doc, text, repeated, places in zip(*part.columns):
-                text = np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
+            for doc, text, repeated, places in zip(part.column(0), repeats.text_bytes(part.column(1)), *part.columns[2:]):
+                text = np.frombuffer(text or b"", np.uint8)
                 change = np.zeros(len(text) + 1, np.int32)
                 if repeated.is_valid:
                     whole = repeated.values.to_numpy()
@@ -207,5 +206,5 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
 
     schema = StructType([*[StructField(name, LongType()) for name in (key, "n_bytes", "n_removed", "n_spans")],
                          StructField("kept", BinaryType())])
-    return (texts.join(runs.select("doc_id", "repeated"), "doc_id", "left").join(found, "doc_id", "left")
-            .select("doc_id", "text", "repeated", "places").mapInArrow(cut, schema))
+    return (whole.join(runs.select("doc_id", "repeated"), "doc_id", "left").join(found, "doc_id", "left")
+            .select("doc_id", "frame", "repeated", "places").mapInArrow(cut, schema))

@@ -14,12 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from matchlab.llm.batches import slices
+from matchlab.llm import hashing
+from matchlab.llm.batches import slices, with_python_column
 
 #: Text that one bucket stands for, and items that a task gathers before it settles them.
-BUCKET_BYTES = 8 << 20
-STRETCH_ITEMS = 1_500_000
+BUCKET_BYTES = 4 << 20
+STRETCH_ITEMS = 750_000
 
 #: Text hashed at once; the running sums take eight bytes for each of its bytes, several times over.
 HASHED_BYTES = 1 << 20
@@ -27,15 +29,32 @@ HASHED_BYTES = 1 << 20
 Items = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Differences of whole numbers, with the bytes of each significance together, so that they compress."""
-    steps = np.diff(values.astype(np.int64), prepend=0)
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers with the bytes of each significance together, so that small ones compress."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+def pack(docs: np.ndarray, places: np.ndarray) -> bytes:
+    """Pairs of a document and a place, as differences; the first place in a document is kept as it is."""
+    steps = np.diff(docs, prepend=0)
+    new = steps != 0
+    new[:1] = True
+    return _pack(np.concatenate([steps, np.where(new, places, np.diff(places, prepend=0))]))
+
+
+def unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of all the given packs."""
+    docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for data in packed:
+        if data:
+            values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+            steps, moves = np.split(values, 2)
+            starts = np.flatnonzero(steps)
+            starts = starts if len(starts) and starts[0] == 0 else np.concatenate([[0], starts])
+            sums = np.cumsum(moves)
+            docs.append(np.cumsum(steps))
+            places.append(sums - np.repeat(sums[starts] - moves[starts], np.diff(starts, append=len(steps))))
+    return np.concatenate(docs), np.concatenate(places)
 
 
 def earliest(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,18 +85,6 @@ def bucket_count(df: DataFrame, column: str) -> int:
     return 1 + total // BUCKET_BYTES
 
 
-def by_document(docs: np.ndarray, *places: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """The distinct documents, and for each the list of its places; a place of -1 counts as none."""
-    order = np.argsort(docs, kind="stable")
-    distinct, starts = np.unique(docs[order], return_index=True)
-    lists = []
-    for values in places:
-        values = values[order]
-        ends = np.concatenate([[0], np.cumsum(values >= 0)])[np.append(starts, len(docs))]
-        lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[values >= 0], pa.int64())))
-    return distinct, lists
-
-
 def split_by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The positions of each bucket's items, in their order."""
     order = np.argsort(bucket, kind="stable")
@@ -86,6 +93,57 @@ def split_by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield number, order[start:end]
 
 
+def replies(buckets: int, **found: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """Documents and places that a bucket has settled, packed for the groups that documents are gathered in."""
+    rows: dict[int, dict[str, bytes]] = {}
+    for name, (docs, places) in found.items():
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        group = (hashing.mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        for number, items in split_by_bucket(group):
+            rows.setdefault(number, {})[name] = pack(docs[items], places[items])
+    return pa.table({"part": pa.array(rows.keys(), pa.int64()),
+                     **{name: pa.array([row.get(name) for row in rows.values()], pa.binary()) for name in found}})
+
+
+def collect_replies(df: DataFrame, *names: str) -> DataFrame:
+    """One row for each document with places: ``doc_id`` and the places under each name."""
+
+    def collect(rows: pa.Table) -> pa.Table:
+        pairs = [unpack(rows[name].to_pylist()) for name in names]
+        distinct = np.unique(np.concatenate([docs for docs, _ in pairs]))
+        lists = []
+        for docs, places in pairs:
+            order = np.argsort(docs, kind="stable")
+            ends = np.searchsorted(docs[order], distinct, "right")
+            lists.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
+                                                  pa.array(places[order])))
+        return pa.Table.from_arrays([pa.array(distinct), *lists], ["doc_id", *names])
+
+    return df.groupBy("part").applyInArrow(collect, "doc_id long, " + ", ".join(f"{n} array<long>" for n in names))
+
+
+def compress_texts(df: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by its zstd frames, for a shuffle of whole texts."""
+
+    def build():
+        import zstandard
+
+        compress = zstandard.ZstdCompressor(level=3).compress
+        return lambda texts: [None if text is None else compress(text) for text in texts]
+
+    return with_python_column(df.withColumn(column, F.col(column).cast("binary")), column, "frame",
+                              BinaryType(), build).drop(column)
+
+
+def text_bytes(frames: pa.Array) -> list[bytes | None]:
+    """The UTF-8 bytes of compressed texts."""
+    import zstandard
+
+    expand = zstandard.ZstdDecompressor().decompress
+    return [None if frame is None else expand(frame) for frame in frames.to_pylist()]
+
+
 def gather(batches: Iterator[pa.RecordBatch], column: str,
            find_items: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
     """Items of many texts together, about STRETCH_ITEMS at a time."""
@@ -122,25 +180,20 @@ def occurred_before(df: DataFrame, column: str, find_items: Callable[[pa.RecordB
             rows = []
             for number, items in split_by_bucket(bucket):
                 mine, gone = items[sent[items]], items[seen[items]]
-                rows.append((number, keys[mine].tobytes(), pack(docs[mine]), pack(places[mine]),
-                             pack(docs[gone]), pack(places[gone])))
+                rows.append((number, keys[mine].tobytes(), pack(docs[mine], places[mine]), pack(docs[gone], places[gone])))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 5])],
-                    ["bucket", "keys", "docs", "places", "gone_docs", "gone_places"])
+                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 3])],
+                    ["bucket", "keys", "items", "gone"])
 
     def settle_bucket(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
-        docs, places, gone_docs, gone_places = (
-            np.concatenate([unpack(x) for x in rows[name].to_pylist()])
-            for name in ("docs", "places", "gone_docs", "gone_places"))
+        docs, places = unpack(rows["items"].to_pylist())
+        gone_docs, gone_places = unpack(rows["gone"].to_pylist())
         seen, _ = earliest(keys, docs)
-        distinct, [lists] = by_document(np.concatenate([docs[seen], gone_docs]),
-                                        np.concatenate([places[seen], gone_places]))
-        return pa.table({"doc_id": pa.array(distinct, pa.int64()), "places": lists})
-
-    packed = df.mapInArrow(settle_stretches, "bucket long, keys binary, docs binary, places binary, "
-                                             "gone_docs binary, gone_places binary")
-    found = packed.groupBy("bucket").applyInArrow(settle_bucket, "doc_id long, places array<long>")
-    # a document's places are no more than its words or bytes
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+        return replies(buckets, places=(np.concatenate([docs[seen], gone_docs]),
+                                        np.concatenate([places[seen], gone_places])))
+
+    packed = df.mapInArrow(settle_stretches, "bucket long, keys binary, items binary, gone binary")
+    found = packed.groupBy("bucket").applyInArrow(settle_bucket, "part long, places binary")
+    return collect_replies(found, "places")

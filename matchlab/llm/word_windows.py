@@ -62,8 +62,8 @@ def remove_repeated_windows(df: DataFrame, width: int = 50, key: str = "doc_id",
                                     repeats.bucket_count(texts, "text"), within_documents=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", repeats.HASHED_BYTES):
-            raw = part.column(1).cast(pa.binary()).to_pylist()
+        for part in slices(batches, "frame", repeats.HASHED_BYTES // 2):
+            raw = repeats.text_bytes(part.column(1))
             block, starts, ends, hashes, first = _words(raw)
             covered = np.zeros(len(starts) + 1, np.int64)
             keys = None
@@ -87,4 +87,5 @@ def remove_repeated_windows(df: DataFrame, width: int = 50, key: str = "doc_id",
 
     schema = StructType([StructField(key, LongType()), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    return texts.join(found, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(cut, schema)
+    whole = repeats.compress_texts(texts, "text")
+    return whole.join(found, "doc_id", "left").select("doc_id", "frame", "places").mapInArrow(cut, schema)
