@@ -37,8 +37,8 @@ def _pieces(texts: list[bytes | None], overlap: int) -> tuple[list[bytes], np.nd
     """Texts cut to bounded pieces that overlap by ``overlap`` bytes; each piece's text and offset."""
     pieces, rows, offsets = [], [], []
     for row, text in enumerate(texts):
-        for offset in range(0, max(1, len(text or b"") - overlap), repeats.HASHED_BYTES):
-            pieces.append((text or b"")[offset:offset + repeats.HASHED_BYTES + overlap])
+        for offset in range(0, max(1, len(text or b"") - overlap), hashing.HASHED_BYTES):
+            pieces.append((text or b"")[offset:offset + hashing.HASHED_BYTES + overlap])
             rows.append(row)
             offsets.append(offset)
     return pieces, np.array(rows, np.int64), np.array(offsets, np.int64)
@@ -154,16 +154,20 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
     """Cut every byte covered by a ``width``-byte string that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further ahead in the same one; the two may
-    overlap.  Strings are judged on the input and never cross documents.  Returns ``key``,
-    ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the UTF-8 bytes left).  A null
+    overlap.  Strings are judged on the input and never cross documents.  Returns all columns but the
+    text, and ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the UTF-8 bytes left),
+    which replace existing columns of these names.  A null
     text is empty.  Rows without an id are returned whole and repeat nothing; ids must be unique, and
     rows that share one and hold the same text lose no more than that text would alone.
     """
     if not 0 < gram <= width <= gram + 127:
         raise ValueError("the q-gram must be shorter than a repeat, by at most 127 bytes")
     spark = df.sparkSession
-    texts = df.select(F.col(key).cast("long").alias("doc_id"), F.col(column).alias("text"))
-    usable = texts.where("doc_id is not null and text is not null")
+    added = ("n_bytes", "n_removed", "n_spans", "kept")
+    others = [c for c in df.columns if c not in (key, column, *added)]
+    rest = F.struct(*others) if others else F.lit(0)
+    texts = df.select(F.col(key).cast("long").alias("doc_id"), F.col(column).alias("text"), rest.alias("rest"))
+    usable = texts.where("doc_id is not null and text is not null").select("doc_id", "text")
     buckets = repeats.bucket_count(texts, "text")
     runs = storage.write_table(_classify_runs(usable, width, gram, buckets), storage.run_dir(spark, "byte-runs"))
 
@@ -173,7 +177,7 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
             starts = np.sort(_expand(shared.values.to_numpy()))
             text = np.frombuffer(text, np.uint8)
             while len(starts):  # a few megabytes of a long text at a time
-                now, starts = np.split(starts, [np.searchsorted(starts, starts[0] + repeats.HASHED_BYTES)])
+                now, starts = np.split(starts, [np.searchsorted(starts, starts[0] + hashing.HASHED_BYTES)])
                 sums = hashing.byte_sums(text[now[0]:now[-1] + width])
                 keys.append(refined_buckets(sums, now - now[0], width, gram))
                 docs.append(np.full(len(now), doc.as_py()))
@@ -181,13 +185,13 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
         return np.concatenate(keys), np.concatenate(docs), np.concatenate(places)
 
     whole = repeats.compress_texts(texts, "text")
-    with_shared = whole.join(runs.where(F.size("shared") > 0), "doc_id").select("doc_id", "frame", "shared")
+    with_shared = whole.drop("rest").join(runs.where(F.size("shared") > 0), "doc_id").select("doc_id", "frame", "shared")
     found = repeats.occurred_before(with_shared, "frame", suffixes, buckets, within_documents=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "frame", repeats.HASHED_BYTES):
+        for part in slices(batches, "frame", hashing.HASHED_BYTES):
             rows = []
-            for doc, text, repeated, places in zip(part.column(0), repeats.text_bytes(part.column(1)), *part.columns[2:]):
+            for text, repeated, places in zip(repeats.text_bytes(part.column(2)), *part.columns[3:]):
                 text = np.frombuffer(text or b"", np.uint8)
                 change = np.zeros(len(text) + 1, np.int32)
                 if repeated.is_valid:
@@ -200,11 +204,12 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
                     np.subtract.at(change, places.values.to_numpy() + width, 1)
                 removed = np.cumsum(change)[:-1] > 0
                 spans = np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1)
-                rows.append((doc.as_py(), len(text), int(removed.sum()), int(spans), text[~removed].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                zip(*rows), [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])], schema.names)
+                rows.append((len(text), int(removed.sum()), int(spans), text[~removed].tobytes()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], *[pa.array(x, t) for x, t in zip(
+                zip(*rows), [pa.int64(), pa.int64(), pa.int64(), pa.binary()])]], schema.names)
 
-    schema = StructType([*[StructField(name, LongType()) for name in (key, "n_bytes", "n_removed", "n_spans")],
-                         StructField("kept", BinaryType())])
+    schema = StructType([StructField("doc_id", LongType()), texts.schema["rest"],
+                         *[StructField(name, LongType()) for name in added[:3]], StructField("kept", BinaryType())])
     return (whole.join(runs.select("doc_id", "repeated"), "doc_id", "left").join(found, "doc_id", "left")
-            .select("doc_id", "frame", "repeated", "places").mapInArrow(cut, schema))
+            .select("doc_id", "rest", "frame", "repeated", "places").mapInArrow(cut, schema)
+            .select(F.col("doc_id").alias(key), *[F.col("rest")[c].alias(c) for c in others], *added))

@@ -17,6 +17,9 @@ _WORD_INVERSE = pow(_WORD_BASE, -1, 1 << 64)
 #: A random value for each byte.
 BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Text hashed at once; the running sums take eight bytes for each of its bytes, several times over.
+HASHED_BYTES = 1 << 20
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -73,6 +76,29 @@ def word_edges(block: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
+def word_hashes(block: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from ``starts`` to before each of the given ``ends``, the farthest ends first.
+
+    A long block is hashed in pieces that end between words.
+    """
+    hashes = [np.empty(len(starts), np.uint64) for _ in ends]
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends[0], starts[i] + 2 * HASHED_BYTES, "right")))
+        base = starts[i]
+        sums = byte_sums(block[base:ends[0][j - 1]])
+        for found, end in zip(hashes, ends):
+            found[i:j] = stretch_hashes(sums, starts[i:j] - base, end[i:j] - base)
+        i = j
+    return hashes
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words from each of ``starts`` to before its end, given the hashes of all words."""
+    sums = running_sums(words, _WORD_BASE)
+    return mix((sums[ends] - sums[starts]) * powers(_WORD_INVERSE, len(words) + 1)[starts])
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of every ``width`` consecutive words, given the hashes of the words."""
     n = max(0, len(words) - width + 1)

@@ -17,9 +17,12 @@ from matchlab.llm import (
     byte_pairs,
     byte_repeats,
     decontamination,
+    near_duplicates,
     shards,
     token_files,
+    toxicity,
     url_templates,
+    vector_search,
     word_windows,
 )
 
@@ -32,6 +35,28 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels: ``score`` and ``predicted``.
+
+    The rows ``held_out`` are those that nothing was learned from, a fifth by the hash of their id.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    classifier = toxicity.fit(documents.where(~held_out), _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(documents, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and how many others it is linked to."""
+    return near_duplicates.find_groups(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def place_on_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, of 64 shards: ``doc_id``, ``slot``, ``shard``."""
     names = [f"shard-{i:03d}" for i in range(64)]

@@ -23,9 +23,6 @@ from matchlab.llm.batches import slices, with_python_column
 BUCKET_BYTES = 4 << 20
 STRETCH_ITEMS = 750_000
 
-#: Text hashed at once; the running sums take eight bytes for each of its bytes, several times over.
-HASHED_BYTES = 1 << 20
-
 Items = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -148,7 +145,7 @@ def gather(batches: Iterator[pa.RecordBatch], column: str,
            find_items: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
     """Items of many texts together, about STRETCH_ITEMS at a time."""
     held, n = [], 0
-    for part in slices(batches, column, HASHED_BYTES):
+    for part in slices(batches, column, hashing.HASHED_BYTES):
         held.append(find_items(part))
         n += len(held[-1][0])
         if n >= STRETCH_ITEMS:

@@ -24,21 +24,10 @@ _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def _words(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
-    """The joined texts, starts, ends and hashes of all words, and the position of each text's first word.
-
-    A text longer than HASHED_BYTES is hashed in pieces that end between words.
-    """
+    """The joined texts, starts, ends and hashes of all words, and the position of each text's first word."""
     block, edges = hashing.join_texts(texts)
     starts, ends = hashing.word_edges(block, _IS_WORD)
-    hashes = np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + 2 * repeats.HASHED_BYTES, "right")))
-        base = starts[i]
-        sums = hashing.byte_sums(block[base:ends[j - 1]])
-        hashes[i:j] = hashing.stretch_hashes(sums, starts[i:j] - base, ends[i:j] - base)
-        i = j
-    return block, starts, ends, hashes, np.searchsorted(starts, edges)
+    return block, starts, ends, hashing.word_hashes(block, starts, ends)[0], np.searchsorted(starts, edges)
 
 
 def remove_repeated_windows(df: DataFrame, width: int = 50, key: str = "doc_id", column: str = "text") -> DataFrame:
@@ -62,7 +51,7 @@ def remove_repeated_windows(df: DataFrame, width: int = 50, key: str = "doc_id",
                                     repeats.bucket_count(texts, "text"), within_documents=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "frame", repeats.HASHED_BYTES // 2):
+        for part in slices(batches, "frame", hashing.HASHED_BYTES // 2):
             raw = repeats.text_bytes(part.column(1))
             block, starts, ends, hashes, first = _words(raw)
             covered = np.zeros(len(starts) + 1, np.int64)
