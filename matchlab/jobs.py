@@ -13,7 +13,6 @@ one delivery does not rebuild the features for every report.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from matchlab import storage
 from matchlab.functions.odds import home_favourite, implied_probabilities, margin_free_probabilities
+from matchlab.functions.ratings import DEFAULT_K, DEFAULT_START
 from matchlab.functions.results import away_points, goal_difference, home_points
 from matchlab.operators import elo as elo_ops
 from matchlab.operators import form as form_ops
@@ -29,6 +29,7 @@ from matchlab.plans import features as feature_plan
 from matchlab.plans import metrics as metric_plan
 from matchlab.plans import modeling
 from matchlab.plans import profile as profile_plan
+from matchlab.plans import standings
 from matchlab.sources import deliveries, loader
 from matchlab.sources.tables import read_table
 from matchlab.streaming import deliveries as stream_ops
@@ -46,15 +47,11 @@ def forget_written() -> None:
         _models.clear()
 
 
-def _fingerprint(data_dir: str) -> tuple:
-    stamps = []
-    for name in ("match_rows", "season_files"):
-        path = storage.local_path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        try:
-            stamps.append(os.stat(path).st_mtime_ns)
-        except OSError:
-            stamps.append(None)
-    return tuple(stamps)
+def _identity(spark: SparkSession, data_dir: str, key: str) -> tuple:
+    """What a written table stands for: the job, its input folder and the state of the input files."""
+    folder = data_dir.rstrip("/")
+    stamps = [storage.fingerprint(spark, f"{folder}/{name}.parquet") for name in ("match_rows", "season_files")]
+    return (spark.sparkContext.applicationId, folder, key, *stamps)
 
 
 def _key_lock(ident: tuple) -> threading.RLock:
@@ -62,23 +59,25 @@ def _key_lock(ident: tuple) -> threading.RLock:
         return _key_locks.setdefault(ident, threading.RLock())
 
 
-def _reuse_or_write(spark: SparkSession, data_dir: str, key: str, build, partition_by=None) -> DataFrame:
+def _reuse_or_write(spark: SparkSession, data_dir: str, key: str, build, partition_by=None,
+                    schema: str | None = None) -> DataFrame:
     """Write ``build()`` once per (input folder, key) and read it back afterwards.
 
     Jobs submitted from several threads at once wait for one another per
-    key, so a shared table is built once.
+    key, so a shared table is built once.  With a ``schema``, the columns are
+    read back with its types, also those that name the folders.
     """
-    ident = (spark.sparkContext.applicationId, os.path.abspath(data_dir), key, _fingerprint(data_dir))
+    ident = _identity(spark, data_dir, key)
+    reader = spark.read.schema(schema) if schema else spark.read
     with _key_lock(ident):
         with _lock:
             path = _written.get(ident)
-        if path and storage.exists(path + "/_SUCCESS"):
-            return spark.read.parquet(path)
-        path = storage.run_dir(spark, key)
-        df = storage.write_table(build(), path, partition_by)
-        with _lock:
-            _written[ident] = path
-        return df
+        if not path or not storage.exists(spark, path + "/_SUCCESS"):
+            path = storage.run_dir(spark, key)
+            storage.write_table(build(), path, partition_by)
+            with _lock:
+                _written[ident] = path
+        return reader.parquet(path)
 
 
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -93,26 +92,18 @@ def _raw(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "match_rows"), read_table(spark, data_dir, "season_files")
 
 
-# Write tasks per league: a league holding a large share of all matches is
-# spread over this many tasks (and files) instead of landing in one.
-LEAGUE_WRITE_BUCKETS = 16
-
-
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed match table, written once (partitioned by league) and read back.
 
-    One shuffle on (league, hash bucket of match_id) precedes the write, so
-    each task writes few league folders, file counts stay bounded however
-    many input splits there are, and a hot league is spread over
-    ``LEAGUE_WRITE_BUCKETS`` tasks.
+    The lines are rebalanced by league before the write: adaptive execution
+    puts small leagues together and splits a large one by its size.
     """
     def build():
         mr, sf = _raw(spark, data_dir)
-        bucket = F.pmod(F.xxhash64("match_id"), F.lit(LEAGUE_WRITE_BUCKETS))
-        return (loader.load_season_files(mr, sf).repartition("league", bucket)
+        return (loader.load_season_files(mr, sf).hint("rebalance", "league")
                 .sortWithinPartitions("league", "match_date", "match_id"))
-    df = _reuse_or_write(spark, data_dir, "matches", build, ["league"])
-    return _ordered(df, loader.MATCH_COLUMNS).withColumn("match_date", F.col("match_date").cast("date"))
+    df = _reuse_or_write(spark, data_dir, "matches", build, ["league"], loader.MATCH_SCHEMA)
+    return _ordered(df, loader.MATCH_COLUMNS)
 
 
 def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +196,8 @@ def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return form_ops.team_match_rows(matches(spark, data_dir))
 
 
-def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    return form_ops.rolling_form(form_ops.team_match_rows(matches(spark, data_dir)))
+def rolling_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return form_ops.rolling_form(form_ops.team_match_rows(matches(spark, data_dir)), n)
 
 
 def season_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,15 +282,9 @@ def build_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Elo
 
 
-def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pre-match ratings per match: read from the feature table when this process
-    already wrote it, else computed from the match table alone."""
-    ident = (spark.sparkContext.applicationId, os.path.abspath(data_dir), "features", _fingerprint(data_dir))
-    with _lock:
-        written = _written.get(ident)
-    if written:
-        return match_features(spark, data_dir).select("match_id", *feature_plan.ELO_COLUMNS)
-    return elo_ops.elo_ratings(matches(spark, data_dir))
+def elo_ratings(spark: SparkSession, data_dir: str, k: float = DEFAULT_K, start: float = DEFAULT_START) -> DataFrame:
+    """Pre-match ratings per match, written once for each K factor and start rating."""
+    return _reuse_or_write(spark, data_dir, f"elo-{k}-{start}", lambda: elo_ops.elo_ratings(matches(spark, data_dir), k, start))
 
 
 def elo_expected_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +340,16 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("stage", F.col("n_rows").cast("long"), F.col("n_columns").cast("int"))
 
 
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings of every season file."""
+    return standings.league_table(matches(spark, data_dir))
+
+
+def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of rest and recent match days of both sides before every match."""
+    return standings.schedule_features(matches(spark, data_dir))
+
+
 def matches_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_plan.matches_per_season(matches(spark, data_dir))
 
@@ -363,13 +358,13 @@ def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_plan.outcome_distribution(matches(spark, data_dir))
 
 
-def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_plan.order_matches(matches(spark, data_dir))
+def order_matches(spark: SparkSession, data_dir: str, by_season: bool = False) -> DataFrame:
+    return profile_plan.order_matches(matches(spark, data_dir), by_season)
 
 
-def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_matches(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     # the previewed columns are all per-match: no team window is needed
-    return profile_plan.preview_matches(feature_plan.basic_match_features(matches(spark, data_dir)))
+    return profile_plan.preview_matches(feature_plan.basic_match_features(matches(spark, data_dir)), n)
 
 
 def duplicate_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,6 +435,18 @@ def tipster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_plan.tipster_leaderboard(_scored(spark, data_dir), read_table(spark, data_dir, "model_runs"))
 
 
+def forecast_reliability(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Stored forecasts against the share of results that came true, by run, class and bin."""
+    return metric_plan.forecast_reliability(_scored(spark, data_dir), n_bins)
+
+
+def value_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every run would have won by betting wherever its forecast makes the price worth taking."""
+    loaded = matches(spark, data_dir)
+    rows = metric_plan.scored_rows(read_table(spark, data_dir, "scored_matches"), loaded.withColumnRenamed("match_id", "row_id"))
+    return metric_plan.value_bet_backtest(rows, loaded, read_table(spark, data_dir, "model_runs"))
+
+
 # ---------------------------------------------------------------------------
 # Models: frames, split, fits, calibration, experiments
 
@@ -459,7 +466,7 @@ def _split(spark: SparkSession, data_dir: str, feature_set: int = 7, leak_free:
 
 
 def _model_key(spark: SparkSession, data_dir: str, key: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), key, _fingerprint(data_dir))
+    return _identity(spark, data_dir, key)
 
 
 def _fitted(spark: SparkSession, data_dir: str, feature_set: int = 7,
@@ -470,7 +477,7 @@ def _fitted(spark: SparkSession, data_dir: str, feature_set: int = 7,
     with _key_lock(ident):
         with _lock:
             path = _models.get(ident)
-        if path and storage.exists(path + "/_SUCCESS"):
+        if path and storage.exists(spark, path + "/_SUCCESS"):
             return modeling.OutcomeModel.load(spark, path)
         split = _split(spark, data_dir, feature_set, leak_free)
         model = modeling.fit_outcome_model(split.where(~F.col("is_test")))
@@ -538,7 +545,7 @@ def _calibration(spark: SparkSession, data_dir: str, feature_set: int = 5):
     with _key_lock(ident):
         with _lock:
             path = _models.get(ident)
-        if path and storage.exists(f"{path}/fold_{modeling.N_FOLDS - 1}/curve_2"):
+        if path and storage.exists(spark, f"{path}/fold_{modeling.N_FOLDS - 1}/curve_2"):
             return modeling.load_calibration(spark, path)
         train = _split(spark, data_dir, feature_set).where(~F.col("is_test"))
         models, curves = modeling.fit_calibration(train)
@@ -662,9 +669,12 @@ MERGE_CUTOFF_EPOCH = 1420070400
 
 
 def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line with its delivery's metadata (the input of the upserts)."""
+    """Every delivered line with its delivery's metadata (the input of the upserts).
+
+    A delivery without lines is one row without a ``row_id``.
+    """
     mr, sf = _raw(spark, data_dir)
-    return mr.select(*loader.LINE_COLUMNS).join(sf.select(*stream_ops.DELIVERY_META), "file_id")
+    return sf.select(*stream_ops.DELIVERY_META).join(mr.select(*loader.LINE_COLUMNS), "file_id", "left")
 
 
 def merge_redelivered_files(spark: SparkSession, data_dir: str,

@@ -19,71 +19,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlab.functions.ratings import DEFAULT_K, DEFAULT_START, ELO_SCALE, actual_score, expected_score
-from matchlab.storage import ensure_checkpoint_dir
+from matchlab.operators.components import connected_components
 
-# Safety stop for the label propagation; a pool wider than this many hops
-# would need more rounds than any real competition structure produces.
-MAX_PROPAGATION_ROUNDS = 200
 
+def rating_pools(matches: DataFrame) -> DataFrame:
+    """Groups of teams connected by matches: one row per team with its pool.
 
-def team_edges(matches: DataFrame) -> DataFrame:
-    """Distinct (team, opponent) pairs in both directions, with the pair's first match_id.
-
-    Pairs are pre-aggregated before anything is joined, so the propagation
-    works on distinct pairings, not on matches.
-    """
-    pairs = (matches.select(F.least("HomeTeam", "AwayTeam").alias("a"),
-                            F.greatest("HomeTeam", "AwayTeam").alias("b"), "match_id")
-             .groupBy("a", "b").agg(F.min("match_id").alias("first_match")))
-    return pairs.select(F.col("a").alias("team"), F.col("b").alias("other"), "first_match").unionByName(
-        pairs.select(F.col("b").alias("team"), F.col("a").alias("other"), "first_match"))
-
-
-def rating_pools(matches: DataFrame, seed: str | None = None,
-                 max_rounds: int = MAX_PROPAGATION_ROUNDS) -> DataFrame:
-    """Groups of teams closed under matches: one row per team with its pool.
-
-    With ``seed=None`` the groups are exactly the connected components of the
-    team graph.  ``pool_id`` is the smallest match_id of any match in the
-    pool.  Each round every team takes the minimum label of its opponents
-    until nothing changes; labels are checkpointed every round so the plan
-    does not grow with the rounds and a lost executor only recomputes one
-    round.
-
-    With a ``seed`` column (such as the competition), every team starts with
-    the smallest first-match id of the seed values it plays under.  Teams
-    sharing a seed then share a pool even if they never meet, so the groups
-    are unions of whole components: coarser, but still closed under matches,
-    which rates every team exactly as the components would, and it settles
-    in a round or two when competitions are closed.  A team playing in two
-    competitions still joins their pools.
+    ``pool_id`` is the smallest match_id of any match in the pool.  Pairs are
+    aggregated first, so the work follows distinct pairings, not matches.
     """
-    ensure_checkpoint_dir(matches.sparkSession)
-    edges = team_edges(matches).checkpoint()
-    firsts = (matches.select(F.explode(F.array("HomeTeam", "AwayTeam")).alias("team"), "match_id")
-              .groupBy("team").agg(F.min("match_id").alias("first_match")))
-    if seed and seed in matches.columns:
-        seeds = matches.groupBy(seed).agg(F.min("match_id").alias("_s"))
-        start = (matches.select(seed, F.explode(F.array("HomeTeam", "AwayTeam")).alias("team"))
-                 .join(seeds, seed).groupBy("team").agg(F.min("_s").alias("label")))
-    else:
-        start = firsts.select("team", F.col("first_match").alias("label"))
-    labels = start.checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("team", "other").withColumnRenamed("label", "offer"),
-                              "other")
-                   .groupBy("team").agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offered, "team", "left")
-                   .select("team", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            pool_ids = (labels.join(firsts, "team").groupBy("label")
-                        .agg(F.min("first_match").alias("pool_id")))
-            return labels.join(pool_ids, "label").select("team", "pool_id")
-    raise RuntimeError(f"rating pools did not settle within {max_rounds} rounds")
+    pairs = matches.groupBy("HomeTeam", "AwayTeam").agg(F.min("match_id").alias("first_match"))
+    teams = connected_components(pairs, "HomeTeam", "AwayTeam").withColumnRenamed("node", "team")
+    firsts = (pairs.join(teams, F.col("HomeTeam") == F.col("team"))
+              .groupBy("component").agg(F.min("first_match").alias("pool_id")))
+    return teams.join(firsts, "component").select("team", "pool_id")
 
 
 def elo_pools(matches: DataFrame) -> DataFrame:
@@ -105,14 +54,18 @@ def elo_pass(k: float, start: float):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ratings: dict[str, float] = {}
+        current = None
         for pdf in batches:
             n = len(pdf)
+            pools = pdf["pool_id"].to_numpy()
             homes = pdf["HomeTeam"].to_numpy()
             aways = pdf["AwayTeam"].to_numpy()
             result = pdf["Result"].fillna(-1).to_numpy()
             pre_h = np.empty(n)
             pre_a = np.empty(n)
             for i in range(n):
+                if pools[i] != current:  # no team of one pool plays in another
+                    ratings, current = {}, pools[i]
                 h, a = homes[i], aways[i]
                 rh = ratings.get(h, start)
                 ra = ratings.get(a, start)
@@ -139,8 +92,7 @@ def elo_ratings(matches: DataFrame, k: float = DEFAULT_K, start: float = DEFAULT
     task in date order, many pools per task.
     """
     if pools is None:
-        seed = "league" if "league" in matches.columns else None
-        pools = rating_pools(matches, seed=seed)
+        pools = rating_pools(matches)
     narrow = (matches.select("match_id", "match_date", "HomeTeam", "AwayTeam", "Result")
               .join(pools.select(F.col("team").alias("HomeTeam"), "pool_id"), "HomeTeam"))
     ordered = narrow.repartition("pool_id").sortWithinPartitions("pool_id", "match_date", "match_id")

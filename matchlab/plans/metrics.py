@@ -177,6 +177,35 @@ def tipster_leaderboard(rows: DataFrame, model_runs: DataFrame) -> DataFrame:
                          "brier_macro", F.col("rank").cast("int").alias("rank"))
 
 
+def forecast_reliability(rows: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per run, class and bin of equal width: the mean forecast beside the share of results that came true.
+
+    A forecast that is not within 0 to 1 is in no bin.
+    """
+    edges = F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)]).cast("array<double>")
+    classes = F.array(*[F.struct(F.lit(k).alias("class"), F.col(f"p{k}").alias("p")) for k in CLASSES])
+    values = rows.select("run_id", "label", F.inline(classes)).where((F.col("p") >= 0) & (F.col("p") <= 1))
+    return values.groupBy("run_id", "class", F.size(F.filter(edges, lambda edge: edge <= F.col("p"))).alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_forecast"),
+        F.avg((F.col("label") == F.col("class")).cast("double")).alias("observed_share"))
+
+
+def value_bet_backtest(rows: DataFrame, matches: DataFrame, model_runs: DataFrame) -> DataFrame:
+    """Per run: the bets where its forecast times the price is above 1, one unit each, and what they return."""
+    prices = matches.select(F.col("match_id").alias("row_id"), F.array("B365H", "B365D", "B365A").alias("prices"))
+    bets = rows.join(prices, "row_id").select("run_id", "label", F.posexplode(F.arrays_zip(
+        F.array("p0", "p1", "p2").alias("p"), F.col("prices").alias("price"))).alias("outcome", "bet")).select(
+        "run_id", (F.col("label") == F.col("outcome")).alias("won"), F.col("bet.price").alias("price"), F.col("bet.p").alias("p"))
+    placed = bets.where(~F.isnan("p") & (F.col("p") * F.col("price") > 1))
+    totals = placed.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_bets"), F.count_if("won").alias("n_won"),
+        F.sum(F.when(F.col("won"), F.col("price")).otherwise(0.0) - 1).alias("profit"))
+    none = F.lit(0).cast("long")
+    return model_runs.select("run_id").join(totals, "run_id", "left").select(
+        "run_id", F.coalesce("n_bets", none).alias("n_bets"), F.coalesce("n_won", none).alias("n_won"),
+        F.coalesce("profit", F.lit(0.0)).alias("profit"), (F.col("profit") / F.col("n_bets")).alias("return_rate"))
+
+
 def market_baseline_metrics(features: DataFrame) -> DataFrame:
     """The market's margin-free probabilities scored as a forecast, per league and overall.
 

@@ -148,7 +148,8 @@ def delivery_changes(match_rows: DataFrame, season_files: DataFrame) -> DataFram
              .withColumn("prev_file_id", F.lag("file_id").over(order))
              .where(F.col("prev_file_id").isNotNull())
              .select("file_id", "file_name", "prev_file_id"))
-    keyed = (match_rows.groupBy("file_id", "Date", "HomeTeam", "AwayTeam")
+    named = match_rows.where(F.coalesce("Date", "HomeTeam", "AwayTeam").isNotNull())  # a blank line is no match
+    keyed = (named.groupBy("file_id", "Date", "HomeTeam", "AwayTeam")
              .agg(F.min_by(F.struct("FTHG", "FTAG", "FTR"), "line_no").alias("v")))
     as_new = keyed.join(pairs.select(F.col("file_id"), F.col("file_id").alias("cmp")), "file_id") \
                   .select("cmp", "Date", "HomeTeam", "AwayTeam", F.col("v").alias("new_v"),
@@ -230,7 +231,8 @@ p AS (SELECT * FROM pairs WHERE prev_file_id IS NOT NULL),
 keyed AS (
   SELECT file_id, Date, HomeTeam, AwayTeam,
          arg_min({'h': FTHG, 'a': FTAG, 'r': FTR}, line_no) AS v
-  FROM match_rows GROUP BY file_id, Date, HomeTeam, AwayTeam),
+  FROM match_rows WHERE coalesce(Date, HomeTeam, AwayTeam) IS NOT NULL
+  GROUP BY file_id, Date, HomeTeam, AwayTeam),
 tagged AS (
   SELECT p.file_id AS cmp, k.Date, k.HomeTeam, k.AwayTeam, 1 AS in_new, 0 AS in_old, k.v AS nv, NULL AS ov
   FROM p JOIN keyed k ON k.file_id = p.file_id

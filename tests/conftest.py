@@ -29,7 +29,7 @@ def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, taken from TEST_DATA_DIR."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder of the test tables")
     return root
 
 

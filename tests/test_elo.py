@@ -58,6 +58,23 @@ def test_pool_spanning_two_competitions(spark):
     assert got[12] == pytest.approx(want[12][0], abs=1e-9)
 
 
+def test_pools_of_one_league_stay_apart(spark):
+    import datetime as dt
+    d = dt.date(2020, 1, 1)
+    # made-up fixtures: two groups of one league that never meet
+    rows = [(1, d, "A", "B", 0, "L1"), (2, d, "X", "Y", 1, "L1"), (3, d, "B", "A", 1, "L1")]
+    assert {(r.team, r.pool_id) for r in elo.rating_pools(_matches(spark, rows)).collect()} == {
+        ("A", 1), ("B", 1), ("X", 2), ("Y", 2)}
+
+
+def test_a_long_chain_of_teams_is_one_pool(spark):
+    import datetime as dt
+    # made-up fixtures: each of 301 teams only meets the next one
+    rows = [(i, dt.date(2020, 1, 1), f"T{i * 37 % 301}", f"T{(i + 1) * 37 % 301}", 0, "L1") for i in range(300)]
+    pools = elo.elo_pools(_matches(spark, rows)).collect()
+    assert {(r.pool_id, r.n_teams, r.n_matches) for r in pools} == {(0, 301, 300)}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_ratings_equal_a_sequential_pass(spark, data_root, folder):
     d = os.path.join(data_root, folder)
@@ -82,10 +99,6 @@ def test_pools_cover_every_match(spark, data_root):
     d = os.path.join(data_root, "odd")
     m = loader.load_season_files(read_table(spark, d, "match_rows"), read_table(spark, d, "season_files"))
     pools = elo.rating_pools(m)
-    seeded = elo.rating_pools(m, seed="league")
-    # seeded groups are unions of whole components
-    pairs = pools.join(seeded.withColumnRenamed("pool_id", "group"), "team")
-    assert pairs.groupBy("pool_id").agg(F.countDistinct("group").alias("g")).where("g > 1").count() == 0
     crossing = (m.join(pools.select(F.col("team").alias("HomeTeam"), F.col("pool_id").alias("ph")), "HomeTeam")
                 .join(pools.select(F.col("team").alias("AwayTeam"), F.col("pool_id").alias("pa")), "AwayTeam")
                 .where(F.col("ph") != F.col("pa")))

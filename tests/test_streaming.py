@@ -149,3 +149,39 @@ def test_live_ratings_equal_one_ordered_pass(spark):
     for team, (rating, n) in got.items():
         assert rating == pytest.approx(ratings[team], abs=1e-9)
         assert n == counts[team]
+
+
+def test_a_redelivery_without_lines_removes_the_old_rows(spark):
+    mr, sf = _tables(spark)
+    mr = mr.where("file_id <> 2")
+    lines = sf.select(*stream_ops.DELIVERY_META).join(mr, "file_id", "left")
+    table = tempfile.mkdtemp(prefix="upsert-")
+    for batch_id, fid in enumerate([1, 3, 2]):
+        stream_ops.apply_deliveries(lines.where(F.col("file_id") == fid), table, batch_id).unpersist()
+    assert _rows(stream_ops.read_match_table(spark, table), ["match_id"]) == [(30,), (31,)]
+    assert stream_ops.read_quarantine(spark, table).count() == 0
+
+
+def test_a_delivery_may_span_batches(spark):
+    mr, sf = _tables(spark)
+    lines = _lines(mr, sf)
+    table = tempfile.mkdtemp(prefix="upsert-")
+    parts = ["file_id = 1", "row_id in (20, 23)", "row_id in (21, 22)", "row_id in (21, 22)", "file_id > 2"]
+    for batch_id, part in enumerate(parts):
+        stream_ops.apply_deliveries(lines.where(part), table, batch_id).unpersist()
+    assert _rows(stream_ops.read_match_table(spark, table), loader.MATCH_COLUMNS) == _rows(_expected(mr, sf), loader.MATCH_COLUMNS)
+    assert _rows(stream_ops.read_quarantine(spark, table), ["match_id"]) == [(23,), (50,)]
+
+
+def test_ratings_survive_a_crash_after_the_upsert(spark, monkeypatch):
+    mr, sf = _tables(spark)
+    lines = _lines(mr, sf)
+    base = tempfile.mkdtemp(prefix="elo-crash-")
+    stream_ops.update_ratings(spark, f"{base}/table", f"{base}/state", lines.where("file_id = 4"), 0)
+    # the redelivery leaves no match of Yew and Elm; the first try ends between the upsert and the ratings
+    with monkeypatch.context() as broken:
+        broken.setattr(stream_ops, "merge_pools", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream_ops.update_ratings(spark, f"{base}/table", f"{base}/state", lines.where("file_id in (3, 5)"), 1)
+    stream_ops.update_ratings(spark, f"{base}/table", f"{base}/state", lines.where("file_id in (3, 5)"), 1)
+    assert _rows(stream_ops.read_ratings(spark, f"{base}/state"), ["team", "matches"]) == [("Oak", 2), ("Pine", 2)]
