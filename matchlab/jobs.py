@@ -497,7 +497,7 @@ def stratified_split(spark: SparkSession, data_dir: str, feature_set: int = 7) -
     return _split(spark, data_dir, feature_set).select("match_id", "Result", "is_test")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, feature_set: int = 7) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: str, feature_set: int = 5) -> DataFrame:
     return (_split(spark, data_dir, feature_set).where(~F.col("is_test"))
             .select("match_id", "Result", "fold"))
 
