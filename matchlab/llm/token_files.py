@@ -133,7 +133,10 @@ class WordTokenizer:
     """
 
     #: Letters and the marks behind them are two pre-tokens, which normalisation only lower-cases.
-    _PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+    _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+
+    #: The model reads bytes as characters; those without a printable Latin-1 character come after them, in order.
+    _SHIFTED = {b: 0x100 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -148,7 +151,8 @@ class WordTokenizer:
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self._SHIFTED)
+            ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(written)], "<u4").tobytes()
         return ids
 
     def _word(self, word: str) -> bytes:
