@@ -5,7 +5,7 @@ fits.  Pages that no rule fits are judged by the path templates of their host.
 path lead down a tree.  Where many different segments of one shape (digits aside) follow the same
 start, they are variable and become a wildcard.  Branches of a node whose pages continue in the same
 way are merged.  A template is blocked if the pages under it that rules judge are blocked almost
-purely; pages without a label count like the average of all labelled ones.
+purely.  Its other pages have no say, however many they are.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ DEPTH = 4
 #: So many different segments of one shape behind one start are variable.
 VARIABLE_FROM = 10
 
-#: Pages of average purity added to each template, and the purity from which it is blocked.
+#: Labelled pages of average purity added to each template, and the purity from which it is blocked.
 SMOOTHING = 10
 BLOCKED_FROM = 0.8
 
@@ -97,10 +97,9 @@ def learn_templates(pages: DataFrame) -> DataFrame:
         "likeness", F.coalesce("likeness", F.xxhash64("branch")))
     average = grouped.agg((F.sum("blocked") / F.sum("labelled")).alias("average"))  # one row
     pooled = grouped.groupBy("host", "likeness", "rest").agg(
-        *[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]).crossJoin(F.broadcast(average))
-    added = F.col("pages") - F.col("labelled") + SMOOTHING
+        *[F.sum(c).alias(c) for c in ("labelled", "blocked")]).crossJoin(F.broadcast(average))
     purity = pooled.select("host", "likeness", "rest", (
-        (F.col("blocked") + F.coalesce("average", F.lit(0.0)) * added) / (F.col("labelled") + added)).alias("purity"))
+        (F.col("blocked") + F.coalesce("average", F.lit(0.0)) * SMOOTHING) / (F.col("labelled") + SMOOTHING)).alias("purity"))
     return branches.join(grouped.select("host", "branch", "rest", "likeness"), ["host", "branch", "rest"]).join(
         purity, ["host", "likeness", "rest"]).select(
         "host", "path", F.concat(F.lit("/"), F.array_join("segments", "/")).alias("template"), "purity")

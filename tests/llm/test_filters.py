@@ -70,6 +70,14 @@ def test_templates_learn_from_ruled_pages(spark):
     assert Counter(row.verdict for row in got) == {"block": 60, "allow": 60}
 
 
+def test_few_labelled_pages_judge_a_template(spark):
+    rules = [url_templates.Rule("shop.example", "/ads/1", False), url_templates.Rule("paper.example", "/", True)]
+    urls = [f"http://shop.example/ads/{i}" for i in range(100, 400)] + [f"http://paper.example/{i}" for i in range(100)]
+    got = url_templates.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert Counter((row.rule, row.verdict) for row in got) == {
+        ("shop.example/ads/1", "block"): 100, (None, "block"): 200, ("paper.example/", "allow"): 100}
+
+
 def test_slots_are_shared_evenly_and_few_rows_move(spark):
     names = [f"s{i}" for i in range(7)]
     table = shards.fill_slots(names, 1009)
