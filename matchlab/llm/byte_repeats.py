@@ -124,11 +124,11 @@ def _classify_runs(texts: DataFrame, width: int, gram: int, buckets: int) -> Dat
         gone_docs, gone_places = repeats.unpack(rows["gone"].to_pylist())
         part_docs, part_places = repeats.unpack(rows["parts"].to_pylist())
         repeated, _ = repeats.earliest(runs, docs)
-        left = np.flatnonzero(~repeated)
+        _, group = np.unique(grams, return_inverse=True)
         # equal runs of one document id stay apart, which only refines more than is needed
-        _, group, count = np.unique(grams[left], return_inverse=True, return_counts=True)
-        mixed = (count > 1) | (np.bincount(group, weights=many[left], minlength=len(count)) > 0)
-        shared = left[mixed[group] & ~many[left]]
+        mixed = np.bincount(group, weights=~repeated) > 1
+        mixed[group[many]] = True  # a repeated run still tells of the others in its stretch
+        shared = np.flatnonzero(mixed[group] & ~repeated & ~many)
         return repeats.replies(
             buckets, repeated=(np.concatenate([docs[repeated], gone_docs]), np.concatenate([places[repeated], gone_places])),
             shared=(np.concatenate([docs[shared], part_docs]), np.concatenate([places[shared], part_places])))

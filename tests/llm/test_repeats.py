@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -49,6 +50,18 @@ def test_repeated_bytes(documents, odd_documents, width, gram):
     assert {row.lang for row in rows} == {"en"}
 
 
+def test_many_differing_runs_in_one_stretch(spark):
+    draw = random.Random(11)
+    passage, *others = ["".join(draw.choices("abcdefghijklmnop", k=120)) for _ in range(21)]
+    texts = {i: before + passage + after for i, before, after in zip([10, *range(50, 59)], others[:10], others[10:])}
+    texts[70] = texts[10]
+    stretches = [[10], [70, *range(50, 59)]]  # the second one starts with a copy of the first
+    rows = spark.sparkContext.parallelize(stretches, 2).flatMap(lambda ids: [(i, texts[i]) for i in ids])
+    cut = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in cut}
+    assert got == bytes_by_brute_force(texts.items(), 100)
+
+
 def test_rows_without_an_id_stay_whole(spark):
     rows = spark.createDataFrame([(None, "a b c a b c"), (1, "a b c a b c"), (None, None)], "doc_id long, text string")
     assert sorted(row.n_removed for row in remove_repeated_windows(rows, 3).collect()) == [0, 0, 0]
