@@ -2,7 +2,7 @@
 
 A rule names a host, its subdomains included, and the start of a path, and allows or blocks what it
 fits.  Pages that no rule fits are judged by the path templates of their host.  The segments of a
-path lead down a tree.  Where many different segments of one shape (digits aside) follow the same
+path lead down a tree, as far as its nodes have enough pages.  Where many different segments of one shape (digits aside) follow the same
 start, they are variable and become a wildcard.  Branches of a node whose pages continue in the same
 way are merged.  A template is blocked if the pages under it that rules judge are blocked almost
 purely.  Its other pages have no say, however many they are.
@@ -29,8 +29,8 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-#: Path segments told apart; what follows them counts as one.
-DEPTH = 4
+#: Pages that a node needs to be split by the next segment; with fewer, they share one template.
+SPLIT_FROM = 10
 
 #: So many different segments of one shape behind one start are variable.
 VARIABLE_FROM = 10
@@ -55,19 +55,31 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("int"))
 
 
-def _generalise(paths: DataFrame, level: int) -> DataFrame:
-    """Replace the segment at ``level`` by its shape where segments of that shape are variable."""
+def _split_nodes(paths: DataFrame, level: int) -> DataFrame:
+    """Extend each template by the segment at ``level``, or by its shape where segments of that shape are variable."""
     segment = F.get("segments", F.lit(level))
-    start = F.slice("segments", 1, level)
-    shaped = paths.withColumns({"start": start, "segment": segment, "shape": F.regexp_replace(segment, "[0-9]+", "0")})
-    nodes = shaped.where("segment is not null").groupBy("host", "start", "shape", "segment").agg(F.lit(1).alias("one"))
-    variable = nodes.groupBy("host", "start", "shape").count().where(F.col("count") >= VARIABLE_FROM).select(
-        "host", "start", "shape", F.lit(True).alias("variable"))
-    joined = shaped.join(variable, ["host", "start", "shape"], "left")
-    wildcard = F.concat(F.slice("segments", 1, level), F.array(F.concat(F.lit("*"), "shape")),
-                        F.slice("segments", level + 2, DEPTH))
-    merged = joined.withColumn("segments", F.when(F.col("variable"), wildcard).otherwise(F.col("segments")))
-    return merged.groupBy("host", "path", "segments").agg(*[F.max(c).alias(c) for c in ("pages", "labelled", "blocked")])
+    shaped = paths.withColumns({"segment": segment, "shape": F.regexp_replace(segment, "[0-9]+", "0")})
+    nodes = shaped.select("host", "template", "shape", "segment").distinct()
+    variable = nodes.groupBy("host", "template", "shape").count().where(F.col("count") >= VARIABLE_FROM).select(
+        "host", "template", "shape", F.lit(True).alias("variable"))
+    named = shaped.join(variable, ["host", "template", "shape"], "left").withColumn(
+        "segment", F.when(F.col("variable"), F.concat(F.lit("*"), "shape")).otherwise(F.col("segment")))
+    return named.withColumn("template", F.concat("template", F.array("segment"))).select(*paths.columns)
+
+
+def _find_templates(paths: DataFrame, folder: str) -> DataFrame:
+    """Append ``template``, the segments of each path as far as its host's tree goes."""
+    paths = paths.withColumn("template", F.array().cast("array<string>"))
+    level = 0
+    while True:
+        behind = paths.groupBy("host", "template").agg(F.sum("pages").alias("behind"))
+        ends = (F.col("behind") < SPLIT_FROM) | (F.size("segments") <= level)
+        told = storage.write_table(paths.join(behind, ["host", "template"]).withColumn("ends", ends), f"{folder}/level={level}")
+        more = told.where("not ends")
+        if more.isEmpty():
+            return paths.sparkSession.read.parquet(folder).where("ends")
+        paths = _split_nodes(more.drop("ends"), level).drop("behind")
+        level += 1
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
@@ -75,18 +87,17 @@ def learn_templates(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host``, ``path`` and ``blocked`` (null where no rule fits).
     """
-    first = F.filter(F.split("path", "/"), lambda s: s != "")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     paths = pages.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"),
         F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("blocked"),
-    ).withColumn("segments", F.slice(first, 1, DEPTH))
+    ).withColumn("segments", segments)
     folder = storage.run_dir(pages.sparkSession, "url-templates")
     paths = storage.write_table(paths, f"{folder}/paths")
-    for level in range(paths.select(F.max(F.size("segments"))).first()[0] or 0):
-        paths = storage.write_table(_generalise(paths, level), f"{folder}/level-{level}")  # read several times
+    paths = _find_templates(paths, f"{folder}/levels")
     # a branch is the first segment; how its pages continue is told by the commonest templates behind it
-    rest = F.slice("segments", 2, DEPTH)
-    branches = paths.withColumns({"branch": F.coalesce(F.get("segments", F.lit(0)), F.lit("")), "rest": rest})
+    rest = F.slice("template", F.lit(2), F.size("template"))
+    branches = paths.withColumns({"branch": F.coalesce(F.get("template", F.lit(0)), F.lit("")), "rest": rest})
     counted = branches.groupBy("host", "branch", "rest").agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
     total = counted.groupBy("host", "branch").agg(F.sum("pages").alias("all_pages"))
     # shares are compared in quarters, so that branches of one make-up fall together
@@ -102,7 +113,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
         (F.col("blocked") + F.coalesce("average", F.lit(0.0)) * SMOOTHING) / (F.col("labelled") + SMOOTHING)).alias("purity"))
     return branches.join(grouped.select("host", "branch", "rest", "likeness"), ["host", "branch", "rest"]).join(
         purity, ["host", "likeness", "rest"]).select(
-        "host", "path", F.concat(F.lit("/"), F.array_join("segments", "/")).alias("template"), "purity")
+        "host", "path", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
 
 
 def filter_urls(df: DataFrame, rules: list[Rule], column: str = "url") -> DataFrame:

@@ -78,6 +78,13 @@ def test_few_labelled_pages_judge_a_template(spark):
         ("shop.example/ads/1", "block"): 100, (None, "block"): 200, ("paper.example/", "allow"): 100}
 
 
+def test_deep_folders_are_told_apart(spark):
+    rules = [url_templates.Rule("shop.example", "/a/b/c/d/ads/1", False), url_templates.Rule("shop.example", "/a/b/c/d/news/1", True)]
+    urls = [f"http://shop.example/a/b/c/d/{kind}/{i}" for kind in ("ads", "news") for i in range(100, 300)]
+    got = url_templates.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert Counter((row.path.split("/")[5], row.verdict) for row in got) == {("ads", "block"): 200, ("news", "allow"): 200}
+
+
 def test_slots_are_shared_evenly_and_few_rows_move(spark):
     names = [f"s{i}" for i in range(7)]
     table = shards.fill_slots(names, 1009)
