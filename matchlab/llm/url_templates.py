@@ -3,7 +3,8 @@
 A rule names a host, its subdomains included, and the start of a path, and allows or blocks what it
 fits.  Pages that no rule fits are judged by the path templates of their host.  The segments of a
 path lead down a tree, as far as its nodes have enough pages.  Where many different segments of one shape (digits aside) follow the same
-start, they are variable and become a wildcard.  Branches of a node whose pages continue in the same
+start, they are variable and become a wildcard.  So do segments of any shape, such as titles, where
+many of them have few pages each for all that follow the start.  Branches of a node whose pages continue in the same
 way are merged.  A template is blocked if the pages under it that rules judge are blocked almost
 purely.  Its other pages have no say, however many they are.
 """
@@ -32,7 +33,7 @@ class Rule(NamedTuple):
 #: Pages that a node needs to be split by the next segment; with fewer, they share one template.
 SPLIT_FROM = 10
 
-#: So many different segments of one shape behind one start are variable.
+#: So many different segments of one shape, or with few pages each, behind one start are variable.
 VARIABLE_FROM = 10
 
 #: Labelled pages of average purity added to each template, and the purity from which it is blocked.
@@ -56,7 +57,7 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def _split_nodes(paths: DataFrame, level: int) -> DataFrame:
-    """Extend each template by the segment at ``level``, or by its shape where segments of that shape are variable."""
+    """Extend each template by the segment at ``level``, or by a wildcard where segments are variable."""
     segment = F.get("segments", F.lit(level))
     shaped = paths.withColumns({"segment": segment, "shape": F.regexp_replace(segment, "[0-9]+", "0")})
     nodes = shaped.select("host", "template", "shape", "segment").distinct()
@@ -64,7 +65,14 @@ def _split_nodes(paths: DataFrame, level: int) -> DataFrame:
         "host", "template", "shape", F.lit(True).alias("variable"))
     named = shaped.join(variable, ["host", "template", "shape"], "left").withColumn(
         "segment", F.when(F.col("variable"), F.concat(F.lit("*"), "shape")).otherwise(F.col("segment")))
-    return named.withColumn("template", F.concat("template", F.array("segment"))).select(*paths.columns)
+    # among segments of equally many pages, each is rare if they outnumber its pages
+    rare = named.groupBy("host", "template", "behind", "segment").agg(F.sum("pages").alias("own")).where(
+        F.col("own") < F.sqrt("behind"))
+    many = rare.groupBy("host", "template").count().where(F.col("count") >= VARIABLE_FROM)
+    titles = rare.join(many, ["host", "template"]).select("host", "template", "segment", F.lit(True).alias("title"))
+    segment = F.when(F.col("title"), "*").otherwise(F.col("segment"))
+    return named.join(titles, ["host", "template", "segment"], "left").withColumn(
+        "template", F.concat("template", F.array(segment))).select(*paths.columns)
 
 
 def _find_templates(paths: DataFrame, folder: str) -> DataFrame:

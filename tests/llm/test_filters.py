@@ -85,6 +85,15 @@ def test_deep_folders_are_told_apart(spark):
     assert Counter((row.path.split("/")[5], row.verdict) for row in got) == {("ads", "block"): 200, ("news", "allow"): 200}
 
 
+def test_titles_share_a_template(spark):
+    rules = [url_templates.Rule("shop.example", "/ads/a", False), url_templates.Rule("paper.example", "/", True)]
+    titles = [f"{first}{second}-{third}" for first in "ab" for second in "cdefghijkl" for third in "mnopqrstuv"]
+    urls = [f"http://{host}.example/ads/{title}" for host in ("shop", "paper") for title in titles]
+    got = url_templates.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert Counter((row.host, row.template, row.verdict) for row in got) == {
+        ("shop.example", "/ads/*", "block"): 200, ("paper.example", "/ads/*", "allow"): 200}
+
+
 def test_slots_are_shared_evenly_and_few_rows_move(spark):
     names = [f"s{i}" for i in range(7)]
     table = shards.fill_slots(names, 1009)
