@@ -1,12 +1,11 @@
-"""Join of similar texts by a forest of MinHash tries.
+"""Join of similar texts by bands of MinHash labels.
 
-A text is the set of its shingles (runs of consecutive words).  Each tree of the forest files it under a
-signature, whose labels are least hashes of the set.  Texts that share a prefix of a signature meet in a
-node of the tree's trie.  The prefix that must match starts at full length and is shortened until two
-texts at the least similarity share one in some tree with the recall asked for.  Texts that meet are then
-compared exactly, shingle by shingle.
+A text is the set of its shingles (runs of consecutive words).  Each of several trees files it under one
+key made of labels, which are least hashes of the set.  All keys of a run have equally many labels: the most
+with which two texts at the least similarity share a key in some tree with the recall asked for.  Texts that
+share a key meet in a node of the tree and are then compared exactly, shingle by shingle.
 
-Texts of the same words form one class, which enters the forest once.  Crowded nodes are compared in
+Texts of the same words form one class, which is filed once.  Crowded nodes are compared in
 blocks, and what leaves a block are counts and one connection for each text, never all pairs.
 """
 
