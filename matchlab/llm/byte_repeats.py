@@ -1,10 +1,9 @@
-"""Removal of repeated byte strings by bucket-pointer refinement of the corpus's suffixes.
+"""Removal of repeated byte strings by hashed buckets of the corpus's suffixes.
 
-Suffixes that start with the same q-gram form an initial bucket.  A bucket is refined by the buckets
-that its suffixes point to further on: two suffixes of one bucket stay together only if the suffixes
-a q-gram later share a bucket too.  Refined buckets serve the next refinement, which doubles the
-length compared, up to the length of a repeat.  Buckets are named by hashes of what they share, so a
-document refines its own suffixes alone, and only the sort by bucket takes a shuffle.
+Suffixes that start with the same q-gram form an initial bucket.  Its refined buckets hold the suffixes
+that share all bytes up to the length of a repeat.  They are named by hashes of these bytes, combined from
+those of shorter stretches, so each document names the buckets of its own suffixes alone, and only the
+sort by bucket takes a shuffle.
 
 Suffixes that can't matter leave early.  Every string of the repeat length picks one of its q-grams,
 the one of the smallest hash.  Neighbouring strings mostly pick the same one and form a run.  Where
