@@ -106,33 +106,33 @@ def _classify_runs(texts: DataFrame, width: int, gram: int, buckets: int) -> Dat
             shared[first] = count[group] > COMPARED_RUNS
             sent = ~repeated & ~shared
             sent[first[at]] = True  # of many runs, one tells the other stretches
-            rows = []
-            for number, items in repeats.split_by_bucket((grams % np.uint64(buckets)).astype(np.int64)):
-                mine, gone, parts = items[sent[items]], items[repeated[items]], items[shared[items]]
+            rows = repeats.pass_by(repeats.replies(buckets, repeated=(docs[repeated], places[repeated]),
+                                                   shared=(docs[shared], places[shared])), 4)
+            sent = np.flatnonzero(sent)
+            for number, items in repeats.split_by_bucket((grams[sent] % np.uint64(buckets)).astype(np.int64)):
+                mine = sent[items]
                 rows.append((number, grams[mine].tobytes(), runs[mine].tobytes(), np.packbits(shared[mine]).tobytes(),
-                             *[repeats.pack(docs[at], places[at]) for at in (mine, gone, parts)]))
+                             repeats.pack(docs[mine], places[mine]), None, None))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 6])], names)
 
     def settle_bucket(rows: pa.Table) -> pa.Table:
+        if (settled := repeats.passed_by(rows, "repeated", "shared")) is not None:
+            return settled
         grams, runs = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("grams", "runs"))
         many = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=len(g) // 8) for bits, g in
                                zip(rows["many"].to_pylist(), rows["grams"].to_pylist())]).astype(bool)
         docs, places = repeats.unpack(rows["items"].to_pylist())
-        gone_docs, gone_places = repeats.unpack(rows["gone"].to_pylist())
-        part_docs, part_places = repeats.unpack(rows["parts"].to_pylist())
         repeated, _ = repeats.earliest(runs, docs)
         _, group = np.unique(grams, return_inverse=True)
         # equal runs of one document id stay apart, which only refines more than is needed
         mixed = np.bincount(group, weights=~repeated) > 1
         mixed[group[many]] = True  # a repeated run still tells of the others in its stretch
         shared = np.flatnonzero(mixed[group] & ~repeated & ~many)
-        return repeats.replies(
-            buckets, repeated=(np.concatenate([docs[repeated], gone_docs]), np.concatenate([places[repeated], gone_places])),
-            shared=(np.concatenate([docs[shared], part_docs]), np.concatenate([places[shared], part_places])))
+        return repeats.replies(buckets, repeated=(docs[repeated], places[repeated]), shared=(docs[shared], places[shared]))
 
-    names = ["bucket", "grams", "runs", "many", "items", "gone", "parts"]
+    names = ["bucket", "grams", "runs", "many", "items", "repeated", "shared"]
     packed = texts.mapInArrow(settle_stretches, "bucket long, " + ", ".join(f"{name} binary" for name in names[1:]))
     found = packed.groupBy("bucket").applyInArrow(settle_bucket, "part long, repeated binary, shared binary")
     return repeats.collect_replies(found, "repeated", "shared")

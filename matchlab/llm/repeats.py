@@ -3,7 +3,8 @@
 An item is anything with a 64-bit key and a whole number that locates it within its document.  Each
 task first settles the repeats within its own stretch of the corpus, so a key sends one item for
 each stretch, however often it occurs.  These items are packed by ranges of keys ("buckets") of a
-bounded size, and each bucket is settled by one sort.
+bounded size, and each bucket is settled by one sort.  What a task has settled itself passes the
+buckets by, in groups of documents.
 """
 
 from __future__ import annotations
@@ -103,6 +104,19 @@ def replies(buckets: int, **found: tuple[np.ndarray, np.ndarray]) -> pa.Table:
                      **{name: pa.array([row.get(name) for row in rows.values()], pa.binary()) for name in found}})
 
 
+def pass_by(settled: pa.Table, width: int) -> list[tuple]:
+    """Replies as rows of a table of buckets with ``width`` other columns, numbered below zero."""
+    return [(~part, *[None] * width, *packs) for part, *packs in zip(*[c.to_pylist() for c in settled.columns])]
+
+
+def passed_by(rows: pa.Table, *names: str) -> pa.Table | None:
+    """The replies that :func:`pass_by` made rows of, or null for the rows of a bucket."""
+    number = rows["bucket"][0].as_py()
+    if number >= 0:
+        return None
+    return pa.table({"part": pa.array([~number] * len(rows), pa.int64()), **{name: rows[name] for name in names}})
+
+
 def collect_replies(df: DataFrame, *names: str) -> DataFrame:
     """One row for each document with places: ``doc_id`` and the places under each name."""
 
@@ -172,25 +186,23 @@ def occurred_before(df: DataFrame, column: str, find_items: Callable[[pa.RecordB
                 seen[:] = True
                 seen[first] = False
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            sent = np.zeros(len(keys), bool)
-            sent[first] = True
-            rows = []
-            for number, items in split_by_bucket(bucket):
-                mine, gone = items[sent[items]], items[seen[items]]
-                rows.append((number, keys[mine].tobytes(), pack(docs[mine], places[mine]), pack(docs[gone], places[gone])))
+            rows = pass_by(replies(buckets, places=(docs[seen], places[seen])), 2)
+            for number, items in split_by_bucket(bucket[first]):
+                mine = first[items]
+                rows.append((number, keys[mine].tobytes(), pack(docs[mine], places[mine]), None))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 3])],
-                    ["bucket", "keys", "items", "gone"])
+                    ["bucket", "keys", "items", "places"])
 
     def settle_bucket(rows: pa.Table) -> pa.Table:
+        if (settled := passed_by(rows, "places")) is not None:
+            return settled
         keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
         docs, places = unpack(rows["items"].to_pylist())
-        gone_docs, gone_places = unpack(rows["gone"].to_pylist())
         seen, _ = earliest(keys, docs)
-        return replies(buckets, places=(np.concatenate([docs[seen], gone_docs]),
-                                        np.concatenate([places[seen], gone_places])))
+        return replies(buckets, places=(docs[seen], places[seen]))
 
-    packed = df.mapInArrow(settle_stretches, "bucket long, keys binary, items binary, gone binary")
+    packed = df.mapInArrow(settle_stretches, "bucket long, keys binary, items binary, places binary")
     found = packed.groupBy("bucket").applyInArrow(settle_bucket, "part long, places binary")
     return collect_replies(found, "places")

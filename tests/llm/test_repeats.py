@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from matchlab.llm import repeats
 from matchlab.llm.byte_repeats import remove_repeated_bytes
 from matchlab.llm.word_windows import remove_repeated_windows
 
@@ -62,6 +66,15 @@ def test_many_differing_runs_in_one_stretch(spark):
     assert got == bytes_by_brute_force(texts.items(), 100)
 
 
+def test_a_bucket_gets_one_item_for_each_key_of_a_stretch():
+    table, docs = mock.MagicMock(), np.arange(1000)
+    repeats.occurred_before(table, "text", lambda part: (np.full(1000, 7, np.uint64), docs, docs), 5, within_documents=True)
+    settle_stretches = table.mapInArrow.call_args.args[0]
+    rows = [row for batch in settle_stretches(iter([pa.record_batch({"text": ["x"]})])) for row in batch.to_pylist()]
+    sizes = [len(value) for row in rows if row["bucket"] >= 0 for name, value in row.items() if name != "bucket" and value]
+    assert sum(sizes) == 8 + 16  # the key, its document and its place
+
+
 def test_rows_without_an_id_stay_whole(spark):
     rows = spark.createDataFrame([(None, "a b c a b c"), (1, "a b c a b c"), (None, None)], "doc_id long, text string")
     assert sorted(row.n_removed for row in remove_repeated_windows(rows, 3).collect()) == [0, 0, 0]
