@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,21 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(start, end - start)
 
 
+def pieces(text: bytes, separators: re.Pattern[bytes], size: int = 1 << 20) -> Iterator[bytes]:
+    """Cut a text before the first separator that follows ``size`` bytes, again and again.
+
+    So the lists of words that a step builds stay short for texts of any length.
+    """
+    start = 0
+    while len(text) - start > size:
+        found = separators.search(text, start + size)
+        if not found:
+            break
+        yield text[start:found.start()]
+        start = found.start()
+    yield text[start:] if start else text
+
+
 def with_python_column(df: DataFrame, column: str, name: str, data_type,
                        build: Callable[[], Callable[[list], list | pa.Array]]) -> DataFrame:
     """Append column ``name``, computed from whole values of the text or binary column ``column``.

@@ -16,8 +16,11 @@ from matchlab import storage
 from matchlab.llm import (
     byte_pairs,
     byte_repeats,
+    collocations,
     decontamination,
+    fingerprints,
     near_duplicates,
+    resampling,
     shards,
     token_files,
     toxicity,
@@ -109,3 +112,18 @@ def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
              url_templates.Rule("example.com", "/de/", False), url_templates.Rule("org", "/fr/", True)]
     return url_templates.filter_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict", "template")
+
+
+def link_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 64-bit fingerprint of every document, and the component that similar fingerprints form."""
+    return fingerprints.find_components(_table(spark, data_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that hold together best in the documents of each language."""
+    return collocations.find_phrases(_table(spark, data_dir, "documents"))
