@@ -14,6 +14,7 @@ one delivery does not rebuild the features for every report.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ from matchlab.functions.results import away_points, goal_difference, home_points
 from matchlab.operators import elo as elo_ops
 from matchlab.operators import form as form_ops
 from matchlab.operators.head_to_head import head_to_head as h2h
+from matchlab.operators.pool_history import pool_history
 from matchlab.plans import features as feature_plan
 from matchlab.plans import metrics as metric_plan
 from matchlab.plans import modeling
 from matchlab.plans import profile as profile_plan
-from matchlab.plans import standings
+from matchlab.plans import simulation, standings
 from matchlab.sources import deliveries, loader
 from matchlab.sources.tables import read_table
 from matchlab.streaming import deliveries as stream_ops
@@ -215,7 +217,7 @@ def away_venue_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table (all derived columns), written once and read back."""
     def build():
-        return feature_plan.build_match_features(matches(spark, data_dir))
+        return feature_plan.build_match_features(matches(spark, data_dir), ratings=elo_ratings(spark, data_dir))
     return _reuse_or_write(spark, data_dir, "features", build)
 
 
@@ -223,7 +225,7 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table whose form, season and venue columns use earlier matches only."""
     def build():
         m = matches(spark, data_dir)
-        base = feature_plan.build_match_features(m, with_head_to_head=False)
+        base = feature_plan.build_match_features(m, with_head_to_head=False, ratings=elo_ratings(spark, data_dir))
         forms = feature_plan.leak_free_form_features(m)
         keep = [c for c in base.columns if c not in forms.columns or c == "match_id"]
         return base.select(*keep).join(forms, "match_id", "left")
@@ -282,9 +284,15 @@ def build_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Elo
 
 
+def _pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating pool of every team, found once for all jobs that rate teams."""
+    return _reuse_or_write(spark, data_dir, "rating_pools", lambda: elo_ops.rating_pools(matches(spark, data_dir)))
+
+
 def elo_ratings(spark: SparkSession, data_dir: str, k: float = DEFAULT_K, start: float = DEFAULT_START) -> DataFrame:
     """Pre-match ratings per match, written once for each K factor and start rating."""
-    return _reuse_or_write(spark, data_dir, f"elo-{k}-{start}", lambda: elo_ops.elo_ratings(matches(spark, data_dir), k, start))
+    return _reuse_or_write(spark, data_dir, f"elo-{k}-{start}", lambda: elo_ops.elo_ratings(
+        matches(spark, data_dir), k, start, _pools(spark, data_dir)))
 
 
 def elo_expected_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +312,26 @@ def final_elo_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elo_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elo_ops.elo_pools(matches(spark, data_dir))
+    return elo_ops.elo_pools(matches(spark, data_dir), _pools(spark, data_dir))
+
+
+def elo_k_factor_search(spark: SparkSession, data_dir: str, k_factors: Sequence[float] = elo_ops.K_FACTORS) -> DataFrame:
+    """How well ratings with each update factor foresee results, to choose the factor by."""
+    return elo_ops.compare_k_factors(matches(spark, data_dir), k_factors, pools=_pools(spark, data_dir))
+
+
+def _with_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table with the ``season_label`` of each file."""
+    files = deliveries.latest_deliveries(read_table(spark, data_dir, "season_files"))
+    return matches(spark, data_dir).join(files.select(F.col("file_name").alias("SeasonFile"), "season_label"), "SeasonFile")
+
+
+def rating_pool_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rating pools merge season by season, also by the matches of teams that changed their competition."""
+    moved = read_table(spark, data_dir, "moved_team_matches").where(
+        "match_date is not null and trim(HomeTeam) <> '' and trim(AwayTeam) <> ''")
+    columns = ["season_label", "HomeTeam", "AwayTeam"]
+    return pool_history(_with_season(spark, data_dir).select(*columns).unionByName(moved.select(*columns)))
 
 
 def current_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,6 +611,19 @@ def calibrated_outcome_model(spark: SparkSession, data_dir: str, feature_set: in
     return m.select("variant", F.col("n").alias("n_test"), "brier_0", "brier_1", "brier_2", "brier_macro")
 
 
+def forecast_unplayed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of all matches without a result, from what was known before each of them."""
+    features = _reuse_or_write(spark, data_dir, "forecast_features", lambda: feature_plan.build_match_features(
+        matches(spark, data_dir), include_current=False, with_head_to_head=False, skip_unplayed=True,
+        ratings=elo_ops.elo_ratings(matches(spark, data_dir), pools=_pools(spark, data_dir), skip_unplayed=True)))
+    return modeling.forecast_unplayed(features)
+
+
+def simulate_seasons(spark: SparkSession, data_dir: str, runs: int = simulation.RUNS, seed: int = simulation.SEED) -> DataFrame:
+    """Each team's expected points and title chance per season file, by the market's probabilities."""
+    return simulation.simulate_seasons(matches(spark, data_dir), runs, seed)
+
+
 def feature_set_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven feature sets: rows, split sizes, fit, and held-out metrics per set.
 

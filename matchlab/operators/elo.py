@@ -11,7 +11,7 @@ collected into memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -35,9 +35,9 @@ def rating_pools(matches: DataFrame) -> DataFrame:
     return teams.join(firsts, "component").select("team", "pool_id")
 
 
-def elo_pools(matches: DataFrame) -> DataFrame:
+def elo_pools(matches: DataFrame, pools: DataFrame | None = None) -> DataFrame:
     """Pools with their sizes: team, pool_id, n_teams, n_matches."""
-    pools = rating_pools(matches)
+    pools = rating_pools(matches) if pools is None else pools
     n_teams = pools.groupBy("pool_id").agg(F.count(F.lit(1)).alias("n_teams"))
     n_matches = (matches.select(F.col("HomeTeam").alias("team"), "match_id")
                  .join(pools, "team")
@@ -46,10 +46,13 @@ def elo_pools(matches: DataFrame) -> DataFrame:
             .select("team", "pool_id", "n_teams", "n_matches"))
 
 
+#: Update factors that are compared unless others are given.
+K_FACTORS = (5.0, 10.0, 20.0, 40.0, 80.0)
+
 ELO_SCHEMA = "match_id long, ELO_Home double, ELO_Away double, ELO_Diff double"
 
 
-def elo_pass(k: float, start: float):
+def elo_pass(k: float, start: float, skip_unplayed: bool = False):
     """A per-partition Elo fold over rows sorted by (pool, date, match_id)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,6 +74,8 @@ def elo_pass(k: float, start: float):
                 ra = ratings.get(a, start)
                 pre_h[i] = rh
                 pre_a[i] = ra
+                if skip_unplayed and result[i] < 0:
+                    continue
                 e = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
                 r = result[i]
                 s = 1.0 if r == 0 else (0.5 if r == 1 else 0.0)
@@ -83,20 +88,62 @@ def elo_pass(k: float, start: float):
 
 
 def elo_ratings(matches: DataFrame, k: float = DEFAULT_K, start: float = DEFAULT_START,
-                pools: DataFrame | None = None) -> DataFrame:
+                pools: DataFrame | None = None, skip_unplayed: bool = False) -> DataFrame:
     """Pre-match ratings of both teams and their difference, per match.
 
+    A match without a result counts as an away win, or with ``skip_unplayed`` changes no rating.
+
     ``pools`` (team, pool_id) may be passed when already known; otherwise the
     connected components are computed.  Matches are hash-partitioned by pool
     and sorted within each partition, so every pool is rated by exactly one
     task in date order, many pools per task.
     """
+    return _in_pool_order(matches, pools).mapInPandas(elo_pass(k, start, skip_unplayed), ELO_SCHEMA)
+
+
+def _in_pool_order(matches: DataFrame, pools: DataFrame | None) -> DataFrame:
+    """The matches of each pool in one partition, in date order."""
     if pools is None:
         pools = rating_pools(matches)
     narrow = (matches.select("match_id", "match_date", "HomeTeam", "AwayTeam", "Result")
               .join(pools.select(F.col("team").alias("HomeTeam"), "pool_id"), "HomeTeam"))
-    ordered = narrow.repartition("pool_id").sortWithinPartitions("pool_id", "match_date", "match_id")
-    return ordered.mapInPandas(elo_pass(k, start), ELO_SCHEMA)
+    return narrow.repartition("pool_id").sortWithinPartitions("pool_id", "match_date", "match_id")
+
+
+def compare_k_factors(matches: DataFrame, k_factors: Sequence[float] = K_FACTORS, start: float = DEFAULT_START,
+                      pools: DataFrame | None = None) -> DataFrame:
+    """How well ratings foresee results with each update factor: ``k_factor``, ``n``, ``mean_squared_error``.
+
+    One pass in date order carries a rating for each factor and team, so more factors cost no further
+    shuffle.  The error is that of the home side's expected score; matches without a result change ratings
+    like an away win, but aren't scored.  Without any scored match, the error is null.
+    """
+    factors = np.array(k_factors, float)
+    if len(factors) == 0 or len(np.unique(factors)) < len(factors):
+        raise ValueError("k_factors must be distinct numbers")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ratings: dict[str, np.ndarray] = {}
+        current, n, errors = None, 0, np.zeros(len(factors))
+        for pdf in batches:
+            rows = zip(pdf["pool_id"], pdf["HomeTeam"], pdf["AwayTeam"], pdf["Result"].fillna(-1))
+            for pool, home, away, result in rows:
+                if pool != current:
+                    ratings, current = {}, pool
+                home_rating, away_rating = ratings.get(home, start), ratings.get(away, start)
+                miss = (1.0 if result == 0 else 0.5 if result == 1 else 0.0) - 1.0 / (1.0 + 10.0 ** ((away_rating - home_rating) / ELO_SCALE))
+                if result >= 0:
+                    n += 1
+                    errors += miss * miss
+                change = factors * miss
+                ratings[home] = home_rating + change
+                ratings[away] = away_rating - change
+        yield pd.DataFrame({"k_factor": factors, "matches": n, "errors": errors})
+
+    sums = _in_pool_order(matches, pools).mapInPandas(run, "k_factor double, matches long, errors double")
+    none = matches.sparkSession.createDataFrame([(float(k), 0, 0.0) for k in factors], sums.schema)  # no matches, no tasks
+    return sums.unionAll(none).groupBy("k_factor").agg(F.sum("matches").alias("n"), F.sum("errors").alias("errors")).select(
+        "k_factor", "n", F.try_divide("errors", "n").alias("mean_squared_error"))
 
 
 def elo_expected_score(ratings: DataFrame) -> DataFrame:

@@ -93,6 +93,30 @@ def team_features(team_rows: DataFrame, window: int = 5, include_current: bool =
             .withColumns(venue_columns(include_current)))
 
 
+def earlier_team_features(team_rows: DataFrame, window: int = 5) -> DataFrame:
+    """The same means over earlier matches only, of which those without a result take no place in any frame.
+
+    Each row knows how many played matches of its team precede it (in all, in the season and on its side), and
+    frames reach back by these numbers.  So a fixture gets the values that a match played on its day would
+    have, and adding a fixture changes no other row.
+    """
+    rows = team_rows.repartition("Team")
+    groups = {"_played": ["Team"], "_played_season": ["Team", "SeasonFile"], "_played_venue": ["Team", "side"]}
+    rows = rows.withColumns({name: F.count("Points").over(
+        Window.partitionBy(*keys).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)) for name, keys in groups.items()})
+
+    def earlier(name: str, length: int) -> Window:
+        return Window.partitionBy(*groups[name]).orderBy(name).rangeBetween(length, -1)
+
+    form, season = earlier("_played", -window), earlier("_played_season", Window.unboundedPreceding)
+    venue = earlier("_played_venue", -VENUE_WINDOW)
+    known = {name: F.when(F.col("Points").isNotNull(), F.col(source)) for name, source in MEASURES}
+    means = {f"{m}_roll": F.when(F.count(c).over(form) == window, F.avg(c).over(form)) for m, c in known.items()}
+    means |= {f"Season_{m}_avg": F.avg(c).over(season) for m, c in known.items()}
+    means |= {f"Venue_{m}_roll": F.when(F.count(c).over(venue) >= VENUE_MINIMUM, F.avg(c).over(venue)) for m, c in known.items()}
+    return rows.withColumns(means).drop(*groups)
+
+
 def rolling_form(team_rows: DataFrame, window: int = 5, include_current: bool = True) -> DataFrame:
     return team_rows.select("match_id", "side", *[c.alias(n) for n, c in
                                                   form_columns(window, include_current).items()])
@@ -171,13 +195,18 @@ VENUE_COLUMNS = [f"Home_Home_{m}_roll" for m in ("PTS", "GF", "GA")] + \
     [f"Away_Away_{m}_roll" for m in ("PTS", "GF", "GA")] + ["PTS_gap_split", "GF_gap_split", "GA_gap_split"]
 
 
-def match_form_features(matches: DataFrame, window: int = 5, include_current: bool = True) -> DataFrame:
+def match_form_features(matches: DataFrame, window: int = 5, include_current: bool = True,
+                        skip_unplayed: bool = False) -> DataFrame:
     """Per match: form, form gaps, season strength, venue form and their gaps.
 
     One team-row pass computes every window; one aggregation on ``match_id``
     brings the two sides together.  Returns ``match_id`` plus the 30 columns.
+    With ``skip_unplayed``, matches without a result enter no history.
     """
-    feats = team_features(team_match_rows(matches), window, include_current)
+    if skip_unplayed and include_current:
+        raise ValueError("a match without a result has no values of its own: skip_unplayed needs include_current=False")
+    rows = team_match_rows(matches)
+    feats = earlier_team_features(rows, window) if skip_unplayed else team_features(rows, window, include_current)
     per_side = ["GF_roll", "GA_roll", "PTS_roll", "Season_GF_avg", "Season_GA_avg", "Season_PTS_avg",
                 "Venue_GF_roll", "Venue_GA_roll", "Venue_PTS_roll"]
     wide = sides_to_matches(feats, per_side)

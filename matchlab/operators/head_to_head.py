@@ -27,13 +27,15 @@ def _host_goal_difference() -> Column:
     return F.when(F.col("Result") == 1, F.lit(0)).otherwise(F.col("FTHG") - F.col("FTAG"))
 
 
-def head_to_head(matches: DataFrame, window: int = 10, perspective: str = "host") -> DataFrame:
+def head_to_head(matches: DataFrame, window: int = 10, perspective: str = "host",
+                 skip_unplayed: bool = False) -> DataFrame:
     """``H2H_PTS_avg``, ``H2H_GD_avg`` and ``H2H_Count`` per match.
 
     ``perspective="host"`` averages each past meeting's values as its host
     saw them; ``"current_home"`` takes them from the side of the current
     match's home team.  No earlier meeting gives 0, 0, 0; one unknown goal
-    difference in the frame makes ``H2H_GD_avg`` null.
+    difference in the frame makes ``H2H_GD_avg`` null.  A match without a result counts as an away win,
+    or with ``skip_unplayed`` is no meeting at all.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -43,17 +45,26 @@ def head_to_head(matches: DataFrame, window: int = 10, perspective: str = "host"
     high = F.greatest("HomeTeam", "AwayTeam")
     base = matches.select("match_id", "match_date", "HomeTeam", "AwayTeam", "Result", "FTHG", "FTAG",
                           low.alias("_low"), high.alias("_high"))
-    w = (Window.partitionBy("_low", "_high").orderBy("match_date", "match_id")
-         .rowsBetween(-window, -1))
-    count = F.count(F.lit(1)).over(w)
+    pair = Window.partitionBy("_low", "_high")
+    w = pair.orderBy("match_date", "match_id").rowsBetween(-window, -1)
+    if skip_unplayed:
+        # frames reach back by the number of meetings played, and fixtures carry no values
+        played = F.count("Result").over(pair.orderBy("match_date", "match_id").rowsBetween(Window.unboundedPreceding, -1))
+        base = base.withColumn("_played", played)
+        w = pair.orderBy("_played").rangeBetween(-window, -1)
+
+    def counted(value: Column) -> Column:
+        return F.when(F.col("Result").isNotNull(), value) if skip_unplayed else value
+
+    count = F.count(counted(F.lit(1))).over(w)
 
     def gd_mean(gd: Column) -> Column:
         return (F.when(count == 0, F.lit(0.0))
-                .when(F.count(gd).over(w) < count, F.lit(None).cast("double"))
-                .otherwise(F.avg(gd).over(w)))
+                .when(F.count(counted(gd)).over(w) < count, F.lit(None).cast("double"))
+                .otherwise(F.avg(counted(gd)).over(w)))
 
     if perspective == "host":
-        pts = F.coalesce(F.avg(_host_points()).over(w), F.lit(0.0))
+        pts = F.coalesce(F.avg(counted(_host_points())).over(w), F.lit(0.0))
         gd = gd_mean(_host_goal_difference())
     else:
         low_hosted = F.col("HomeTeam") == F.col("_low")
@@ -62,7 +73,7 @@ def head_to_head(matches: DataFrame, window: int = 10, perspective: str = "host"
         gd_low = F.when(low_hosted, _host_goal_difference()).otherwise(-_host_goal_difference())
         gd_high = F.when(low_hosted, -_host_goal_difference()).otherwise(_host_goal_difference())
         home_is_low = F.col("HomeTeam") == F.col("_low")
-        pts = F.coalesce(F.when(home_is_low, F.avg(pts_low).over(w)).otherwise(F.avg(pts_high).over(w)),
+        pts = F.coalesce(F.when(home_is_low, F.avg(counted(pts_low)).over(w)).otherwise(F.avg(counted(pts_high)).over(w)),
                          F.lit(0.0))
         gd = F.when(home_is_low, gd_mean(gd_low)).otherwise(gd_mean(gd_high))
     return base.select("match_id", pts.cast("double").alias("H2H_PTS_avg"),

@@ -48,15 +48,20 @@ def implied_probability(matches: DataFrame) -> DataFrame:
 
 def build_match_features(matches: DataFrame, window: int = 5, include_current: bool = True,
                          with_head_to_head: bool = True, elo_k: float = 20.0,
-                         elo_start: float = 1500.0) -> DataFrame:
-    """The full feature table, one row per match, input columns plus the derived ones."""
+                         elo_start: float = 1500.0, skip_unplayed: bool = False,
+                         ratings: DataFrame | None = None) -> DataFrame:
+    """The full feature table, one row per match, input columns plus the derived ones.
+
+    ``ratings`` may hold the Elo ratings if they are known already.  With ``skip_unplayed`` (and frames that
+    leave the match itself out), matches without a result get features but enter no history.
+    """
     base = basic_match_features(matches).withColumns(
         {"HomePoints": home_points(F.col("Result")), "AwayPoints": away_points(F.col("Result"))})
-    form = match_form_features(matches, window, include_current)
-    elo = elo_ratings(matches, k=elo_k, start=elo_start)
+    form = match_form_features(matches, window, include_current, skip_unplayed)
+    elo = elo_ratings(matches, k=elo_k, start=elo_start, skip_unplayed=skip_unplayed) if ratings is None else ratings
     out = base.join(form, "match_id", "left").join(elo, "match_id", "left")
     if with_head_to_head:
-        out = out.join(head_to_head(matches), "match_id", "left")
+        out = out.join(head_to_head(matches, skip_unplayed=skip_unplayed), "match_id", "left")
     return out
 
 
