@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -13,6 +14,17 @@ from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 4 << 20
 
+#: Values that one call of a column's function gets.  What it computes may take many times their size.
+COMPUTED_BYTES = 1 << 20
+
+
+def release_memory() -> None:
+    """Give free memory back to the system.  Workers live on between tasks, and several share a machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the values of ``column`` add up to about ``size`` bytes in each piece.
@@ -25,6 +37,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def pieces(text: bytes, separators: re.Pattern[bytes], size: int = 1 << 20) -> Iterator[bytes]:
@@ -55,7 +68,7 @@ def with_python_column(df: DataFrame, column: str, name: str, data_type,
 
     def run(batches):
         compute = build()
-        for part in slices(batches, column):
+        for part in slices(batches, column, COMPUTED_BYTES):
             values = part.column(part.schema.get_field_index(column)).to_pylist()
             result = compute(values)
             if not isinstance(result, pa.Array):

@@ -29,7 +29,7 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 #: Encoded pieces of text that a task remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
