@@ -17,8 +17,18 @@ from matchlab.llm import byte_pairs, byte_repeats, decontamination, near_duplica
 from matchlab.llm.batches import with_python_column
 
 
+#: Whole texts that travel to a Python worker at once.  Spark's own limit, of 10,000, takes much of an executor's memory.
+BATCH_ROWS = 1_000
+
+
 def _packed(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id``, ``text`` and one column ``others``, so that no name clashes with an operator's."""
+    """Only ``doc_id``, ``text`` and one column ``others``, so that no name clashes with an operator's.
+
+    From then on, the session sends at most BATCH_ROWS rows to Python at once.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(docs.sparkSession.conf.get(setting))
+    docs.sparkSession.conf.set(setting, min(rows, BATCH_ROWS) if rows > 0 else BATCH_ROWS)
     return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
 
 
