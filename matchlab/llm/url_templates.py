@@ -56,9 +56,9 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("int"))
 
 
-def _split_nodes(paths: DataFrame, level: int) -> DataFrame:
-    """Extend each template by the segment at ``level``, or by a wildcard where segments are variable."""
-    segment = F.get("segments", F.lit(level))
+def _split_nodes(paths: DataFrame) -> DataFrame:
+    """Extend each template by its path's next segment, or by a wildcard where segments are variable."""
+    segment = F.get("segments", F.size("template"))
     shaped = paths.withColumns({"segment": segment, "shape": F.regexp_replace(segment, "[0-9]+", "0")})
     nodes = shaped.select("host", "template", "shape", "segment").distinct()
     variable = nodes.groupBy("host", "template", "shape").count().where(F.col("count") >= VARIABLE_FROM).select(
@@ -76,17 +76,27 @@ def _split_nodes(paths: DataFrame, level: int) -> DataFrame:
 
 
 def _find_templates(paths: DataFrame, folder: str) -> DataFrame:
-    """Append ``template``, the segments of each path as far as its host's tree goes."""
+    """Append ``template``, the segments of each path as far as its host's tree goes.
+
+    Segments that all paths of a node share are taken in one step, so the rounds follow the branches of the
+    tree and not the length of its paths.
+    """
     paths = paths.withColumn("template", F.array().cast("array<string>"))
+    rest = F.slice("segments", F.size("template") + 1, F.size("segments"))
+    shared = F.zip_with("least", "most", lambda a, b: a.eqNullSafe(b))
+    n_shared = F.when(F.array_contains(shared, False), F.array_position(shared, False) - 1).otherwise(F.size("least")).cast("int")
     level = 0
     while True:
-        behind = paths.groupBy("host", "template").agg(F.sum("pages").alias("behind"))
-        ends = (F.col("behind") < SPLIT_FROM) | (F.size("segments") <= level)
-        told = storage.write_table(paths.join(behind, ["host", "template"]).withColumn("ends", ends), f"{folder}/level={level}")
+        nodes = paths.groupBy("host", "template").agg(
+            F.sum("pages").alias("behind"), F.min(rest).alias("least"), F.max(rest).alias("most"))
+        walked = paths.join(nodes, ["host", "template"]).withColumn("template", F.when(F.col("behind") < SPLIT_FROM, F.col(
+            "template")).otherwise(F.concat("template", F.slice(rest, F.lit(1), n_shared)))).drop("least", "most")
+        ends = (F.col("behind") < SPLIT_FROM) | (F.size("segments") <= F.size("template"))
+        told = storage.write_table(walked.withColumn("ends", ends), f"{folder}/level={level}")
         more = told.where("not ends")
         if more.isEmpty():
             return paths.sparkSession.read.parquet(folder).where("ends")
-        paths = _split_nodes(more.drop("ends"), level).drop("behind")
+        paths = _split_nodes(more.drop("ends")).drop("behind")
         level += 1
 
 
@@ -114,7 +124,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
         F.xxhash64(F.array_sort(F.collect_set(F.struct("rest", "share")))).alias("likeness"))
     grouped = counted.join(likeness, ["host", "branch"], "left").withColumn(
         "likeness", F.coalesce("likeness", F.xxhash64("branch")))
-    average = grouped.agg((F.sum("blocked") / F.sum("labelled")).alias("average"))  # one row
+    average = grouped.agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("average"))  # one row
     pooled = grouped.groupBy("host", "likeness", "rest").agg(
         *[F.sum(c).alias(c) for c in ("labelled", "blocked")]).crossJoin(F.broadcast(average))
     purity = pooled.select("host", "likeness", "rest", (
@@ -130,14 +140,16 @@ def filter_urls(df: DataFrame, rules: list[Rule], column: str = "url") -> DataFr
     Existing columns of these names are replaced.  A null URL, or one without ``://``, has an empty host and
     path and is judged like any other.
     """
-    host, path = host_and_path(F.col(column))
+    own = {name: F.col(f"own{i}").alias(name) for i, name in enumerate(df.columns)}  # numbered, so no name clashes
+    host, path = host_and_path(F.col(f"own{df.columns.index(column)}"))
     at = matching_rule(rules, F.col("host"), F.col("path"))
     texts = F.array(*[F.lit(rule.text) for rule in rules]).cast("array<string>")
     allows = F.array(*[F.lit(rule.allow) for rule in rules]).cast("array<boolean>")
-    split = df.drop("rule", "template", "verdict").withColumns({"host": host, "path": path})
+    split = df.toDF(*[f"own{i}" for i in range(len(own))]).withColumns({"host": host, "path": path})
     ruled = split.withColumn("at", at).withColumns({"rule": F.get(texts, "at"), "allowed": F.get(allows, "at")}).drop("at")
     learned = learn_templates(ruled.select("host", "path", (~F.col("allowed")).alias("blocked")))
     by_method = F.coalesce(F.col("purity") < BLOCKED_FROM, F.lit(True))
     verdict = F.when(F.coalesce("allowed", by_method), "allow").otherwise("block")
+    added = ["host", "path", "rule", "template", "verdict"]
     return ruled.join(learned, ["host", "path"], "left").withColumn("verdict", verdict).select(
-        *[c for c in split.columns if c not in ("host", "path")], "host", "path", "rule", "template", "verdict")
+        *[value for name, value in own.items() if name.lower() not in added], *added)
