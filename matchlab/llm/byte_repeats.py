@@ -164,7 +164,7 @@ def remove_repeated_bytes(df: DataFrame, width: int = 100, gram: int = 32, key:
     spark = df.sparkSession
     added = ("n_bytes", "n_removed", "n_spans", "kept")
     others = [c for c in df.columns if c not in (key, column, *added)]
-    rest = F.struct(*others) if others else F.lit(0)
+    rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(0)
     texts = df.select(F.col(key).cast("long").alias("doc_id"), F.col(column).alias("text"), rest.alias("rest"))
     usable = texts.where("doc_id is not null and text is not null").select("doc_id", "text")
     buckets = repeats.bucket_count(texts, "text")

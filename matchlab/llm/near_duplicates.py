@@ -238,8 +238,10 @@ def keep_one_of_each(df: DataFrame, key: str = "doc_id", column: str = "text", *
     """The rows of ``df`` without near duplicates: of each class, the text with the least id stays.
 
     Rows without an id, and texts without words, are only compared with exact copies of the same id.
-    An existing column named ``words`` is replaced.
     """
+    columns = df.columns  # numbered meanwhile, so that no name clashes
+    key, column = [f"own{columns.index(name)}" for name in (key, column)]
+    df = df.toDF(*[f"own{i}" for i in range(len(columns))])
 
     def hash_words():
         return lambda texts: _shingles([text.encode() if text else b"" for text in texts], SHINGLE)[2].view(np.int64).tolist()
@@ -251,4 +253,4 @@ def keep_one_of_each(df: DataFrame, key: str = "doc_id", column: str = "text", *
     alone = F.col(key).isNull() | (F.col("words") == 0)
     kept = marked.join(stay, (F.col(key) == F.col("stays")) & (F.col("words") == F.col("stay_words")), "left").where(
         alone | F.col("stays").isNotNull())
-    return kept.dropDuplicates([key, "words"]).select(*[c for c in marked.columns if c != "words"])
+    return kept.dropDuplicates([key, "words"]).select(*df.columns).toDF(*columns)

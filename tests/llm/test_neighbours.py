@@ -53,7 +53,7 @@ def test_links_and_classes(spark, near_copies, block, monkeypatch):
 
 def test_one_text_of_each_class_stays(spark, near_copies):
     rows = [(i, text, "mine") for i, text in near_copies] + [(1, near_copies[0][1], "mine"), (None, near_copies[0][1], "mine")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, stays string")
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     ids = [row.doc_id for row in kept.collect()]
