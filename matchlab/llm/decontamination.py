@@ -23,7 +23,9 @@ BROADCAST_WINDOWS = 500_000
 
 def words(text: Column) -> Column:
     """The words of a text, A to Z lower-cased; none for a null text."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # a text of ASCII characters alone can take the fast way to lower case
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
     return F.coalesce(F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
@@ -47,29 +49,62 @@ def benchmark_windows(benchmark: DataFrame, key: str, column: str, width: int) -
 
 def find_passages(df: DataFrame, benchmark: DataFrame, width: int = WINDOW, key: str = "doc_id", column: str = "text",
                   item_key: str = "item_id", item_column: str = "text") -> DataFrame:
-    """What each document shares with the benchmark: ``doc_id``, ``hit`` (word positions from 0), ``items``.
+    """What each document shares with the benchmark: ``doc_id``, ``n_words``, ``hit`` (word positions from 0), ``items``.
 
     A benchmark item of fewer than ``width`` words is one window; one without words is ignored.
-    Documents without a hit, or without an id, are left out.  Rows that share an id are taken as
-    copies of one document.  The ids of items are given as text, sorted; null ids are left out.
+    Documents without an id are left out.  Rows that share an id are taken as copies of one document, of which
+    the longest counts.  The ids of items are given as text, sorted; null ids are left out.
     """
     windows = benchmark_windows(benchmark, item_key, item_column, width)
     found = windows.groupBy("length").count().collect()  # one row for each length up to the width
     lengths = sorted(row["length"] for row in found)
-    if sum(row["count"] for row in found) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    documents = df.select(F.col(key).alias("doc_id"), words(F.col(column)).alias("words")).where("doc_id is not null")
+    documents = df.select(F.col(f"`{key}`").alias("doc_id"), words(F.col(f"`{column}`")).alias("words")).where("doc_id is not null")
 
-    starts = documents.select("doc_id", "words", F.posexplode("words").alias("start", "word"))
     sizes = F.array(*map(F.lit, lengths)).cast("array<int>")
-    scanned = starts.select("doc_id", "words", "start", F.explode(sizes).alias("size") if len(lengths) != 1 else F.lit(lengths[0]).alias("size"))
-    probed = scanned.withColumn("key", _probe(F.col("words"), F.col("start"), F.col("size")))
-    hits = probed.join(windows, (F.col("key") == F.col("probe")) & (F.col("size") == F.col("length")) & (
-        F.slice("words", F.col("start") + 1, F.col("size")) == F.col("window")))
-    covered = F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)
-    return (hits.select("doc_id", covered.alias("covered"), "items").groupBy("doc_id")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("hit"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+    own = F.slice("words", F.greatest(F.col("start") + 1, F.lit(1)), F.col("size"))
+    covered = F.when(F.col("size") > 0, F.sequence(F.col("start"), F.col("start") + F.col("size") - 1))
+
+    def scanned(first: int, sizes: Column) -> DataFrame:
+        starts = documents.select("doc_id", "words", F.explode(F.sequence(F.lit(first), F.size("words") - 1)).alias("start"))
+        return starts.select("doc_id", "words", "start", F.explode(sizes).alias("size")).withColumn(
+            "key", _probe(F.col("words"), F.col("start"), F.col("size")))
+
+    if sum(row["count"] for row in found) <= BROADCAST_WINDOWS:
+        # one pass over the texts: each document's empty window, before its first word, meets the one
+        # below, so that its words are counted even if nothing is hit
+        empty = df.sparkSession.range(1).select(
+            F.lit(0).alias("length"), F.array().cast("array<string>").alias("window"), F.lit(None).cast("array<string>").alias("items")).withColumn(
+            "probe", _probe(F.col("window"), F.lit(-1), F.lit(0)))
+        hits = scanned(-1, F.when(F.col("start") < 0, F.array(F.lit(0))).otherwise(sizes)).join(
+            F.broadcast(windows.unionByName(empty)),
+            (F.col("key") == F.col("probe")) & (F.col("size") == F.col("length")) & (own == F.col("window")))
+        hits = hits.select("doc_id", F.when(F.col("size") == 0, F.size("words")).alias("n"), covered.alias("covered"), "items")
+    else:
+        # only the words of a window are shuffled with it, not those of its document
+        placed = scanned(0, sizes).where("start >= 0").select("doc_id", "start", "size", "key", own.alias("own"))
+        hits = placed.join(windows, (F.col("key") == F.col("probe")) & (F.col("size") == F.col("length")) & (F.col("own") == F.col("window")))
+        hits = hits.select("doc_id", F.lit(None).cast("int").alias("n"), covered.alias("covered"), "items").unionAll(
+            documents.select("doc_id", F.size("words"), F.lit(None).cast("array<int>"), F.lit(None).cast("array<string>")))
+    return hits.groupBy("doc_id").agg(
+        F.max("n").cast("long").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+
+
+def _judged(df: DataFrame, benchmark: DataFrame, key: str, column: str, **names) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows of ``df`` with what was found in them, and where each of its own columns stands there.
+
+    Own columns are numbered meanwhile, so that none of their names can clash.
+    """
+    own = {name: F.col(f"own{i}").alias(name) for i, name in enumerate(df.columns)}
+    rows = df.toDF(*[f"own{i}" for i in range(len(own))])
+    key_column, text = F.col(f"own{df.columns.index(key)}"), F.col(f"own{df.columns.index(column)}")
+    rows = rows.withColumn("alone", F.when(key_column.isNull(), F.size(words(text))).cast("long"))
+    found = find_passages(df, benchmark, key=key, column=column, **names)
+    joined = rows.join(found, key_column == found["doc_id"], "left").withColumns({
+        "n_words": F.coalesce("n_words", "alone"), "hit": F.coalesce("hit", F.array().cast("array<int>")),
+        "items": F.coalesce("items", F.array().cast("array<string>"))})
+    return joined.withColumn("contaminated", (F.size("hit") > 0) & (F.size("hit") * 20 >= F.col("n_words"))), own
 
 
 def judge(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", column: str = "text", **names) -> DataFrame:
@@ -78,25 +113,23 @@ def judge(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", column: str
     A document is contaminated if at least one in twenty of its words is hit.  Existing columns of
     these names are replaced.
     """
-    found = find_passages(df, benchmark, key=key, column=column, **names).withColumnRenamed("doc_id", "found_in")
-    counted = df.drop("n_words", "hit", "items", "contaminated").withColumn("n_words", F.size(words(F.col(column))).cast("long"))
-    joined = counted.join(found, F.col(key) == F.col("found_in"), "left").drop("found_in")
-    return joined.withColumns({
-        "hit": F.coalesce("hit", F.array().cast("array<int>")), "items": F.coalesce("items", F.array().cast("array<string>")),
-    }).withColumn("contaminated", (F.size("hit") > 0) & (F.size("hit") * 20 >= F.col("n_words")))
+    judged, own = _judged(df, benchmark, key, column, **names)
+    added = ["n_words", "hit", "items", "contaminated"]
+    return judged.select(*[value for name, value in own.items() if name.lower() not in added], *added)
 
 
-def remove_documents(df: DataFrame, benchmark: DataFrame, **names) -> DataFrame:
+def remove_documents(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", column: str = "text", **names) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    return judge(df, benchmark, **names).where("not contaminated").select(*df.columns)
+    judged, own = _judged(df, benchmark, key, column, **names)
+    return judged.where("not contaminated").select(*own.values())
 
 
-def remove_passages(df: DataFrame, benchmark: DataFrame, column: str = "text", **names) -> DataFrame:
+def remove_passages(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", column: str = "text", **names) -> DataFrame:
     """All documents, without the words that are hit and the separators before them."""
-    text = F.col(column)
+    judged, own = _judged(df, benchmark, key, column, **names)
+    text = F.col(f"own{df.columns.index(column)}")
     pieces = F.regexp_extract_all(text, F.lit(_SEPARATED_WORD), F.lit(0))
     whole = F.array_join(pieces, "")
     left = F.array_join(F.filter(pieces, lambda _, i: ~F.array_contains("hit", i)), "")
     cut = F.concat(left, text.substr(F.length(whole) + 1, F.length(text)))
-    return judge(df, benchmark, column=column, **names).withColumn(
-        column, F.when(F.size("hit") > 0, cut).otherwise(text)).select(*df.columns)
+    return judged.select(*(own | {column: F.when(F.size("hit") > 0, cut).otherwise(text).alias(column)}).values())

@@ -17,7 +17,9 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def test_benchmark_passages(spark, documents, odd_documents):
+@pytest.mark.parametrize("held_by_every_task", [decontamination.BROADCAST_WINDOWS, 0])
+def test_benchmark_passages(spark, documents, odd_documents, held_by_every_task, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", held_by_every_task)
     texts = dict(odd_documents)
     long_text = max((t or "" for t in texts.values()), key=len)
     items = [("i1", " ".join(words(long_text)[100:130]).upper()), ("i2", "a"), ("i3", None), ("i4", "..."), ("i2", "a"),
@@ -46,6 +48,16 @@ def test_passages_are_cut_out(spark):
     assert decontamination.remove_documents(docs, benchmark.where("false")).count() == 3
 
 
+def test_own_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 77, "x", "y", "z"), (None, "a d", 78, "x", "y", "z")],
+                                 "doc_id long, text string, n_words int, `found.in` string, own0 string, alone string")
+    benchmark = spark.createDataFrame([("q", "e f")], "item_id string, text string")
+    for kept in (decontamination.remove_documents(docs, benchmark), decontamination.remove_passages(docs, benchmark)):
+        assert kept.columns == docs.columns and sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)
+    judged = decontamination.judge(docs, benchmark)
+    assert {(row.doc_id, row.n_words, row["found.in"]) for row in judged.collect()} == {(1, 3, "x"), (None, 2, "x")}
+
+
 def test_url_rules(spark):
     rules = [url_templates.Rule("net", "/", False), url_templates.Rule("example.net", "/en/", True)]
     urls = {"http://A.example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -85,6 +97,23 @@ def test_deep_folders_are_told_apart(spark):
     assert Counter((row.path.split("/")[5], row.verdict) for row in got) == {("ads", "block"): 200, ("news", "allow"): 200}
 
 
+def test_long_paths_take_no_more_rounds(spark, monkeypatch):
+    written, write = [], url_templates.storage.write_table
+    monkeypatch.setattr(url_templates.storage, "write_table", lambda df, path: written.append(path) or write(df, path))
+    long = "/".join(f"s{i}" for i in range(500))
+    urls = [f"http://a.example/{long}"] * 10 + [f"http://b.example/{long}/{kind}/{i}" for kind in "xy" for i in range(20)]
+    got = url_templates.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), []).collect()
+    assert {row.template for row in got} == {f"/{long}", f"/{long}/x/*0", f"/{long}/y/*0"}
+    assert len(written) <= 5
+
+
+def test_columns_of_any_name_stay_beside_the_verdict(spark):
+    rows = spark.createDataFrame([("http://a.example/b", 77, 78, 79, 80)], "url string, at int, purity int, allowed int, `own.0` int")
+    got = url_templates.filter_urls(rows, [url_templates.Rule("example", "/", False)])
+    assert got.columns == [*rows.columns, "host", "path", "rule", "template", "verdict"]
+    assert tuple(got.first())[1:5] == (77, 78, 79, 80) and got.first().verdict == "block"
+
+
 def test_titles_share_a_template(spark):
     rules = [url_templates.Rule("shop.example", "/ads/a", False), url_templates.Rule("paper.example", "/", True)]
     titles = [f"{first}{second}-{third}" for first in "ab" for second in "cdefghijkl" for third in "mnopqrstuv"]
