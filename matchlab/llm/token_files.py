@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ BLOCK_TOKENS = 1 << 21
 #: Tokenised words that a task remembers before it starts anew.
 REMEMBERED = 500_000
 
+#: So many blocks' starts, of 16 bytes each, are sent to every task that reads blocks.
+BROADCAST_BLOCKS = 1_000_000
+
 #: Bits between two running counts of a plane.
 STRIDE = 512
 
@@ -126,6 +130,28 @@ class WaveletMatrix:
         return values
 
 
+#: Bytes with A to Z in lower case and line ends as spaces, and which of them are ASCII letters or digits, and marks.
+_PLAIN_BYTES = np.arange(256, dtype=np.uint8)
+_PLAIN_BYTES[ord("A"):ord("Z") + 1] += 32
+_PLAIN_BYTES[ord("\n")] = ord(" ")
+_ALPHANUMERIC = np.array([chr(b).isascii() and chr(b).isalnum() for b in range(256)])
+_MARK = np.array([0x21 <= b <= 0x7E and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
+
+
+def _parted(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with a space before each mark that follows a letter or digit.
+
+    The tokenizer splits there anyway, so the ids stay the same, and far fewer words are distinct.
+    """
+    texts = pc.fill_null(texts, "")
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    block = _PLAIN_BYTES[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]]
+    marks = np.flatnonzero(_ALPHANUMERIC[block[:-1]] & _MARK[block[1:]]) + 1
+    ends -= ends[0]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [
+        None, pa.py_buffer(ends + np.searchsorted(marks, ends)), pa.py_buffer(np.insert(block, marks, ord(" ")))])
+
+
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that drop white space and never join words across it.
 
@@ -162,7 +188,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and the number of ids of each."""
-        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = pc.split_pattern(_parted(texts), " ")
         distinct = pc.dictionary_encode(words.flatten())
         if len(self.known) > REMEMBERED:
             self.known, self.parts = {"": b""}, {"": b""}
@@ -179,6 +205,12 @@ class WordTokenizer:
         return tokens, np.diff(ends[edges])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that words known to one task are known to the next."""
+    return WordTokenizer(path)
+
+
 def _with_end(tokens: np.ndarray, lengths: np.ndarray, end_id: int) -> np.ndarray:
     return np.insert(tokens, np.cumsum(lengths), end_id)
 
@@ -190,7 +222,7 @@ def write_token_files(df: DataFrame, tokenizer_path: str, folder: str, end_id: i
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, shard, number = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, shard, number = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         planes = max(tokenizer.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id).bit_length()
         kind = np.uint16 if planes <= 16 else np.uint32
         held, ids, lengths = [], [], []
@@ -238,4 +270,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # one short row for each block, so this order needs no split
     before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
     first = files.select("shard", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
+    if files.count() <= BROADCAST_BLOCKS:  # else the blocks themselves are shuffled
+        first = F.broadcast(first)
     return files.join(first, ["shard", "block"]).mapInArrow(documents, "doc_id long, start long, token_ids binary")
