@@ -209,7 +209,8 @@ def count_phrases(df: DataFrame, longest: int = LONGEST, least: int = LEAST_COUN
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(weights)), paths.cast(pa.binary()).cast(pa.string()), pa.array(weights)],
                                              ["lang", "path", "weight"])
 
-    shards = storage.write_table(texts.mapInArrow(build, "lang string, path string, weight long"), f"{folder}/shards")
+    texts.mapInArrow(build, "lang string, path string, weight long").write.option("compression", "zstd").parquet(f"{folder}/shards")
+    shards = df.sparkSession.read.parquet(f"{folder}/shards")
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
