@@ -108,6 +108,11 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ordered(df, loader.MATCH_COLUMNS)
 
 
+def team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team name of the match table once, as written."""
+    return matches(spark, data_dir).select(F.explode(F.array("HomeTeam", "AwayTeam")).alias("team")).distinct()
+
+
 def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every current season file into the typed match table and write the quarantine."""
     quarantine_bad_lines(spark, data_dir)
