@@ -31,7 +31,7 @@ from matchlab.plans import features as feature_plan
 from matchlab.plans import metrics as metric_plan
 from matchlab.plans import modeling
 from matchlab.plans import profile as profile_plan
-from matchlab.plans import simulation, standings
+from matchlab.plans import prices, simulation, standings
 from matchlab.sources import deliveries, loader
 from matchlab.sources.tables import read_table
 from matchlab.streaming import deliveries as stream_ops
@@ -152,6 +152,16 @@ def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.price_quality_report(*_raw(spark, data_dir))
 
 
+def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of every bookmaker's prices by league and season, and their totals, from stored summaries."""
+    def build():
+        match_rows, season_files = _raw(spark, data_dir)
+        columns = dict.fromkeys([*loader.LINE_COLUMNS, *prices.PRICES])
+        return prices.summarise_prices(deliveries.current_lines(
+            match_rows.select(*columns), season_files, ["file_id", "file_name", "competition_code", "season_label"]))
+    return prices.price_distribution(_reuse_or_write(spark, data_dir, "price_summaries", build))
+
+
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_changes(*_raw(spark, data_dir))
 
