@@ -392,6 +392,11 @@ def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.schedule_features(matches(spark, data_dir))
 
 
+def table_position_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League position and points of both sides before every match."""
+    return standings.table_positions(matches(spark, data_dir))
+
+
 def matches_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_plan.matches_per_season(matches(spark, data_dir))
 
@@ -465,6 +470,11 @@ def brier_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_plan.brier_macro(_scored(spark, data_dir))
 
 
+def compare_run_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one stored run forecasts better than another, on the matches that both scored."""
+    return metric_plan.compare_run_pairs(_scored(spark, data_dir))
+
+
 def calibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_plan.calibration_comparison(_scored(spark, data_dir), read_table(spark, data_dir, "model_runs"))
 

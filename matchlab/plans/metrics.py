@@ -206,6 +206,23 @@ def value_bet_backtest(rows: DataFrame, matches: DataFrame, model_runs: DataFram
         F.coalesce("profit", F.lit(0.0)).alias("profit"), (F.col("profit") / F.col("n_bets")).alias("return_rate"))
 
 
+def compare_run_pairs(rows: DataFrame) -> DataFrame:
+    """For every two runs: how much their Brier losses differ on the matches that both scored.
+
+    ``mean_difference`` is positive if ``run_b`` forecasts better; set it against ``standard_error`` to tell
+    skill from luck.  Rows that hold a NaN are left out.  Runs are paired match by match, so a match gives as
+    many rows as pairs of runs scored it.
+    """
+    loss = sum((F.pow(F.col(f"p{k}") - (F.col("label") == k).cast("double"), 2) for k in CLASSES), F.lit(0.0)) / len(CLASSES)
+    losses = rows.select("row_id", "run_id", loss.alias("loss")).where(~F.isnan("loss"))
+    runs = losses.groupBy("row_id").agg(F.collect_list(F.struct("run_id", "loss")).alias("runs"))
+    pairs = runs.select(F.explode("runs").alias("a"), "runs").select("a", F.explode("runs").alias("b")).where("a.run_id < b.run_id")
+    difference = F.col("a.loss") - F.col("b.loss")
+    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(difference).alias("mean_difference"),
+        (F.stddev_samp(difference) / F.sqrt(F.count(F.lit(1)))).alias("standard_error"))
+
+
 def market_baseline_metrics(features: DataFrame) -> DataFrame:
     """The market's margin-free probabilities scored as a forecast, per league and overall.
 

@@ -1,4 +1,4 @@
-"""Standings of each season file, and how busy both sides of a match have been."""
+"""Standings of each season file, at its end and before every match, and how busy both sides of a match have been."""
 
 from __future__ import annotations
 
@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 BUSY_DAYS = 14
 
 
-def league_table(matches: DataFrame) -> DataFrame:
-    """One row per season file and team: its matches with a result, goals, points and position.
-
-    Teams equal in points, goal difference and goals share a position.
-    """
+def _team_results(matches: DataFrame, *columns: str) -> DataFrame:
+    """Each match from both sides: ``Team``, ``win``, ``draw``, ``loss``, and the goals of matches with a result."""
     def side(team: str, own: str, other: str, win: int):
         known = F.col("Result").isNotNull()
         return F.struct(F.col(team).alias("Team"), (known & (F.col("Result") == win)).alias("win"),
                         (known & (F.col("Result") == 1)).alias("draw"), (known & (F.col("Result") == 2 - win)).alias("loss"),
                         F.when(known, F.col(own)).alias("scored"), F.when(known, F.col(other)).alias("conceded"))
 
-    rows = matches.select("SeasonFile", "league", F.inline(F.array(
-        side("HomeTeam", "FTHG", "FTAG", 0), side("AwayTeam", "FTAG", "FTHG", 2))))
-    teams = rows.groupBy("SeasonFile", "Team").agg(
+    return matches.select(*columns, F.inline(F.array(side("HomeTeam", "FTHG", "FTAG", 0), side("AwayTeam", "FTAG", "FTHG", 2))))
+
+
+def league_table(matches: DataFrame) -> DataFrame:
+    """One row per season file and team: its matches with a result, goals, points and position.
+
+    Teams equal in points, goal difference and goals share a position.
+    """
+    teams = _team_results(matches, "SeasonFile", "league").groupBy("SeasonFile", "Team").agg(
         F.min("league").alias("league"), F.count_if("win").alias("won"), F.count_if("draw").alias("drawn"),
         F.count_if("loss").alias("lost"), F.coalesce(F.sum("scored"), F.lit(0)).alias("goals_for"),
         F.coalesce(F.sum("conceded"), F.lit(0)).alias("goals_against")).withColumns({
@@ -34,6 +37,31 @@ def league_table(matches: DataFrame) -> DataFrame:
                         "goal_difference", "points", F.rank().over(order).alias("position"))
 
 
+def table_positions(matches: DataFrame) -> DataFrame:
+    """Per match: place and points of both sides in their season file's table, as it stood before that day.
+
+    Every team of the file stands in the table from the first day on.  Ties and unknown results count as in
+    ``league_table``.
+    """
+    goals = F.coalesce("scored", F.lit(0))
+    days = _team_results(matches, "SeasonFile", "match_date").groupBy("SeasonFile", "Team", "match_date").agg(
+        (3 * F.count_if("win") + F.count_if("draw")).alias("points"),
+        F.sum(goals - F.coalesce("conceded", F.lit(0))).alias("difference"), F.sum(goals).alias("goals"))
+    # one row for each team and match day of a file, so that idle teams keep their place
+    grid = days.select("SeasonFile", "Team").distinct().join(days.select("SeasonFile", "match_date").distinct(), "SeasonFile")
+    earlier = Window.partitionBy("SeasonFile", "Team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    standing = grid.join(days, ["SeasonFile", "Team", "match_date"], "left").select("SeasonFile", "Team", "match_date", *[
+        F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in ("points", "difference", "goals")])
+    order = Window.partitionBy("SeasonFile", "match_date").orderBy(F.desc("points"), F.desc("difference"), F.desc("goals"))
+    places = standing.select("SeasonFile", "Team", "match_date", "points", F.rank().over(order).alias("position"))
+    sides = matches.select("match_id", "SeasonFile", "match_date", F.posexplode(F.array("HomeTeam", "AwayTeam")).alias("away", "Team"))
+    both = sides.join(places, ["SeasonFile", "match_date", "Team"]).groupBy("match_id").agg(*[
+        F.max(F.when(F.col("away") == away, F.col(value))).alias(f"{side}_{name}")
+        for value, name in (("position", "position"), ("points", "table_points")) for away, side in enumerate(("Home", "Away"))])
+    return both.select("match_id", "Home_position", "Away_position", (F.col("Away_position") - F.col("Home_position")).alias(
+        "Position_gap"), "Home_table_points", "Away_table_points")
+
+
 def schedule_features(matches: DataFrame) -> DataFrame:
     """Per match and side: days since the team's last match day, and its match days in the BUSY_DAYS before."""
     sides = matches.select("match_id", "match_date", F.posexplode(F.array("HomeTeam", "AwayTeam")).alias("away", "Team"))

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from matchlab import jobs
 from matchlab.plans import metrics, standings
@@ -30,6 +32,40 @@ def test_league_table(played):
                     "Oak": (3, 0, 1, 2, 1, 7, -6, 1, 3), "Yew": (0, 0, 0, 0, 0, 0, 0, 0, 4)}
 
 
+def test_table_positions(played):
+    # before day 20, Ash leads with 3 points; Yew has not played and stands above Elm by goals
+    rows = {r.match_id: tuple(r)[1:] for r in standings.table_positions(played).collect()}
+    assert rows == {1: (1, 1, 0, 0, 0), 2: (4, 2, -2, 0, 0), 3: (2, 1, -1, 1, 3), 4: (2, 1, -1, 1, 3), 5: (4, 1, -3, 0, 9)}
+
+
+def test_last_positions_follow_the_league_table(spark, small_dir):
+    matches = jobs.matches(spark, small_dir)
+    # one more match day after the season, without a result: its positions are those of the final table
+    late = matches.groupBy("SeasonFile").agg(F.max("match_date").alias("last"), F.collect_set("HomeTeam").alias("teams"))
+    late = late.select((-F.row_number().over(Window.orderBy("SeasonFile"))).cast("bigint").alias("match_id"), "SeasonFile",
+                       F.date_add("last", 1).alias("match_date"), F.element_at("teams", 1).alias("HomeTeam"),
+                       F.element_at("teams", -1).alias("AwayTeam"))
+    got = standings.table_positions(matches.unionByName(late, allowMissingColumns=True)).where("match_id < 0").join(late, "match_id")
+    table = {(r.SeasonFile, r.Team): (r.position, r.points) for r in standings.league_table(matches).collect()}
+    rows = got.collect()
+    assert rows
+    for r in rows:
+        assert (r.Home_position, r.Home_table_points) == table[r.SeasonFile, r.HomeTeam]
+        assert (r.Away_position, r.Away_table_points) == table[r.SeasonFile, r.AwayTeam]
+
+
+def test_run_pairs(spark):
+    # run 1 is right twice, run 2 half right; run 3 shares one match with each and has a NaN on another
+    nan = float("nan")
+    rows = spark.createDataFrame([(1, 1, 0, 1.0, 0.0, 0.0), (1, 2, 1, 0.0, 1.0, 0.0), (2, 1, 0, 0.5, 0.5, 0.0), (2, 2, 1, 0.0, 1.0, 0.0),
+                                  (3, 1, 0, 0.0, 1.0, 0.0), (3, 2, 1, nan, 1.0, 0.0)],
+                                 "run_id bigint, row_id bigint, label int, p0 double, p1 double, p2 double")
+    got = {(r.run_a, r.run_b): tuple(r)[2:] for r in metrics.compare_run_pairs(rows).collect()}
+    assert got.keys() == {(1, 2), (1, 3), (2, 3)}
+    assert got[1, 2] == pytest.approx((2, -0.5 / 6, 0.5 / 6))
+    assert got[1, 3] == (1, pytest.approx(-2 / 3), None) and got[2, 3] == (1, pytest.approx(-0.5), None)
+
+
 def test_schedule(played):
     rows = {r.match_id: tuple(r)[1:] for r in standings.schedule_features(played).collect()}
     assert rows == {1: (None, None, None, 0, 0), 2: (3, None, None, 1, 0), 3: (16, 19, -3, 0, 0), 4: (16, 19, -3, 0, 0),
