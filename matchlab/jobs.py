@@ -27,6 +27,7 @@ from matchlab.operators import elo as elo_ops
 from matchlab.operators import form as form_ops
 from matchlab.operators.head_to_head import head_to_head as h2h
 from matchlab.operators.pool_history import pool_history
+from matchlab.operators.strength import rate_teams
 from matchlab.plans import features as feature_plan
 from matchlab.plans import metrics as metric_plan
 from matchlab.plans import modeling
@@ -349,6 +350,13 @@ def rating_pool_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_history(_with_season(spark, data_dir).select(*columns).unionByName(moved.select(*columns)))
 
 
+def rate_teams_across_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams on one scale, also by the matches of teams that changed their competition."""
+    moved = read_table(spark, data_dir, "moved_team_matches").where("trim(HomeTeam) <> '' and trim(AwayTeam) <> ''")
+    columns = ["HomeTeam", "AwayTeam", "FTR"]
+    return rate_teams(matches(spark, data_dir).select(*columns).unionByName(moved.select(*columns)))
+
+
 def current_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's latest rolling form and rating, as of its most recent match."""
     m = matches(spark, data_dir)
