@@ -32,7 +32,7 @@ from matchlab.plans import features as feature_plan
 from matchlab.plans import metrics as metric_plan
 from matchlab.plans import modeling
 from matchlab.plans import profile as profile_plan
-from matchlab.plans import prices, simulation, standings
+from matchlab.plans import goals, prices, simulation, standings
 from matchlab.sources import deliveries, loader
 from matchlab.sources.tables import read_table
 from matchlab.streaming import deliveries as stream_ops
@@ -449,6 +449,32 @@ def market_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_plan.market_baseline_metrics(feature_plan.basic_match_features(matches(spark, data_dir)))
 
 
+def _goal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the newest season from goals; every team's strengths are written, too."""
+    def build():
+        labelled = _with_season(spark, data_dir)
+        newest = labelled.agg(F.max("season_label")).first()[0]
+        model = goals.fit_goal_strengths(labelled.where(F.col("season_label") < newest))
+        strengths = storage.write_table(model.strengths, storage.run_dir(spark, "team_strengths"))
+        return goals.forecast_goals(labelled.where(F.col("season_label") == newest), model._replace(strengths=strengths))
+    return _reuse_or_write(spark, data_dir, "goal_forecasts", build)
+
+
+def goal_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and Brier scores of the forecasts from goals, beside the market's on the same matches."""
+    return _reuse_or_write(spark, data_dir, "goal_forecast_scores", lambda: goals.compare_with_market(
+        _goal_forecasts(spark, data_dir), feature_plan.basic_match_features(matches(spark, data_dir))))
+
+
+def forecast_from_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals and results of the newest season, forecast from the goals of all earlier ones.
+
+    Also writes every team's strengths, and how the forecasts score beside the market's.
+    """
+    goal_forecast_scores(spark, data_dir)
+    return _goal_forecasts(spark, data_dir)
+
+
 # ---------------------------------------------------------------------------
 # Stored forecasts
 
