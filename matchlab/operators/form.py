@@ -117,6 +117,23 @@ def earlier_team_features(team_rows: DataFrame, window: int = 5) -> DataFrame:
     return rows.withColumns(means).drop(*groups)
 
 
+def latest_form(team_rows: DataFrame) -> DataFrame:
+    """One row per team: form and season means at its last match, and venue means at its last one on each side.
+
+    ``team_rows`` must hold all matches of its teams.  Nothing is shuffled after ``team_features``.
+    """
+    order = F.struct("match_date", "match_id", F.col("side") == "away")
+    names = [f"{m}_roll" for m, _ in MEASURES] + [f"Season_{m}_avg" for m, _ in MEASURES]
+    venue = F.struct(*[f"Venue_{m}_roll" for m, _ in MEASURES])
+    last = team_features(team_rows).groupBy("Team").agg(
+        F.max_by(F.struct("match_date", "SeasonFile", *names), order).alias("last"),
+        *[F.max_by(venue, F.when(F.col("side") == side, order)).alias(side) for side in ("home", "away")])
+    return last.select(
+        F.col("Team").alias("team"), F.col("last.match_date").alias("last_match_date"), "last.SeasonFile", *[f"last.{name}" for name in names],
+        *[F.col(f"{side}.Venue_{m}_roll").alias(f"{prefix}_{m}_roll")
+          for side, prefix in (("home", "Home_Home"), ("away", "Away_Away")) for m in ("PTS", "GF", "GA")])
+
+
 def rolling_form(team_rows: DataFrame, window: int = 5, include_current: bool = True) -> DataFrame:
     return team_rows.select("match_id", "side", *[c.alias(n) for n, c in
                                                   form_columns(window, include_current).items()])

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from matchlab.operators import form
 from matchlab.sources import loader
 from matchlab.streaming import deliveries as stream_ops
 
@@ -151,6 +152,44 @@ def test_live_ratings_equal_one_ordered_pass(spark):
         assert n == counts[team]
 
 
+def _batch_form(matches):
+    """Each team's form from the batch operators, put together by plain loops."""
+    team_rows = form.team_match_rows(matches)
+    at = {(r.match_id, r.side): tuple(r)[2:] for r in form.rolling_form(team_rows).collect()}
+    season = {(r.match_id, r.side): tuple(r)[2:] for r in form.season_strength(team_rows).collect()}
+    venue = {side: {r.match_id: tuple(r)[1:] for r in form.venue_form(matches, side).collect()} for side in ("home", "away")}
+    result = {}
+    for r in sorted(team_rows.collect(), key=lambda r: (r.match_date, r.match_id)):
+        own = result.setdefault(r.Team, {"home": (None,) * 3, "away": (None,) * 3})
+        own[r.side] = venue[r.side][r.match_id]
+        own["last"] = (r.match_date, r.SeasonFile, *at[r.match_id, r.side], *season[r.match_id, r.side])
+    return {team: (*own["last"], *own["home"], *own["away"]) for team, own in result.items()}
+
+
+def test_live_form_equals_the_batch_result(spark, small_dir):
+    # made-up deliveries and one competition of the test tables; newer deliveries come first, and the stream stops in between
+    mr, sf = _tables(spark)
+    code = spark.read.parquet(f"{small_dir}/season_files.parquet").agg(F.min("competition_code")).first()[0]
+    files = spark.read.parquet(f"{small_dir}/season_files.parquet").where(F.col("competition_code") == code)
+    sf = sf.unionByName(files.select((F.col("file_id") + 100).alias("file_id"), *[c for c in sf.columns if c != "file_id"]))
+    mr = mr.unionByName(spark.read.parquet(f"{small_dir}/match_rows.parquet").join(files, "file_id", "left_semi").select(
+        (F.col("row_id") + 100).alias("row_id"), (F.col("file_id") + 100).alias("file_id"), *[c for c in mr.columns[2:]]))
+    lines = _lines(mr, sf)
+    base = tempfile.mkdtemp(prefix="form-stream-")
+    for part in ("file_id in (2, 3, 4) or file_id > 100 and file_id % 2 = 0", "file_id in (1, 5, 6) or file_id > 100 and file_id % 2 = 1"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        q = stream_ops.live_form_stream(stream_ops.delivery_stream(spark, f"{base}/landing", lines.schema),
+                                        f"{base}/table", f"{base}/state", f"{base}/ckpt")
+        q.awaitTermination()
+        assert q.exception() is None
+    got = {r.team: tuple(r)[1:] for r in stream_ops.read_form(spark, f"{base}/state").collect()}
+    wanted = _batch_form(_expected(mr, sf))
+    assert got.keys() == wanted.keys() and len(got) > 5 and "Yew" not in got
+    for team, row in got.items():
+        assert row[:2] == wanted[team][:2]
+        assert row[2:] == pytest.approx(wanted[team][2:], abs=1e-12), team
+
+
 def test_a_redelivery_without_lines_removes_the_old_rows(spark):
     mr, sf = _tables(spark)
     mr = mr.where("file_id <> 2")
