@@ -1,9 +1,10 @@
-"""Join of similar texts by bands of MinHash labels.
+"""Join of similar texts by a forest of sorted MinHash signatures.
 
-A text is the set of its shingles (runs of consecutive words).  Each of several trees files it under one
-key made of labels, which are least hashes of the set.  All keys of a run have equally many labels: the most
-with which two texts at the least similarity share a key in some tree with the recall asked for.  Texts that
-share a key meet in a node of the tree and are then compared exactly, shingle by shingle.
+A text is the set of its shingles (runs of consecutive words).  Each of several trees files it under a
+signature of labels, which are least hashes of the set.  Sorted signatures form a prefix trie, whose nodes
+hold the texts that share their first labels.  Matched prefixes start at full length and are shortened until
+the groups found in few trees suggest that hardly any was missed in all of them.  Texts that share a node of
+that depth are then compared exactly, shingle by shingle.
 
 Texts of the same words form one class, which is filed once.  Crowded nodes are compared in
 blocks, and what leaves a block are counts and one connection for each text, never all pairs.
@@ -28,7 +29,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 
 TREES = 16
-LABELS = 8
+LABELS = 6
 RECALL = 0.9995
 
 #: Texts of one node that are compared at once.
@@ -44,14 +45,24 @@ _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, TREES * LABELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def matched_labels(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Labels that two texts must share in one tree, as many as the recall allows."""
+def fewest_labels(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Labels to which prefixes are shortened at most: even the least similar texts then meet with the recall asked for."""
     matched = LABELS
     while matched > 1 and 1 - (1 - similarity ** matched) ** TREES < recall:
         matched -= 1
     return matched
 
 
+def reached_recall(groups: int, once: int, twice: int) -> float:
+    """The estimated share of all groups of similar texts that some tree has found.
+
+    Chao's estimate of what was never seen, from the groups seen by one tree and by two.  Both numbers are
+    raised by one, so that a few groups alone never count as proof.
+    """
+    missed = (TREES - 1) / TREES * (once + 1) ** 2 / (2 * (twice + 1))
+    return groups / (groups + missed)
+
+
 def _shingles(texts: list[bytes | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All shingles' hashes, where each text's start, and a hash of each text's words (0 without words).
 
@@ -69,17 +80,45 @@ def _shingles(texts: list[bytes | None], width: int) -> tuple[np.ndarray, np.nda
     return shingles, edge, np.where(n_words, hashing.span_hashes(words, first[:-1], first[1:]), 0)
 
 
-def _prefixes(shingles: np.ndarray, edge: np.ndarray, matched: int) -> np.ndarray:
-    """One hash of the matched labels for each text with shingles and each tree."""
+def _signatures(shingles: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """The labels of each text with shingles, by tree."""
     starts = edge[:-1][np.diff(edge) > 0]
-    keys = np.zeros((len(starts), TREES), np.uint64)
-    for tree in range(TREES if len(starts) else 0):
-        for label in range(matched):
-            least = np.minimum.reduceat(shingles * _MULTIPLIERS[tree * LABELS + label], starts)
-            keys[:, tree] = hashing.mix(keys[:, tree] * np.uint64(0x9E3779B97F4A7C15) + least)
+    labels = np.zeros((len(starts), TREES * LABELS), np.uint16)
+    for label in range(TREES * LABELS if len(starts) else 0):
+        labels[:, label] = hashing.mix(np.minimum.reduceat(shingles * _MULTIPLIERS[label], starts)).astype(np.uint16)
+    return labels.reshape(-1, TREES, LABELS)
+
+
+def _prefix_keys(signatures: list[bytes], matched: int) -> np.ndarray:
+    """One hash of the matched labels for each text and tree."""
+    labels = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, TREES, LABELS).astype(np.uint64)
+    keys = np.zeros(labels.shape[:2], np.uint64)
+    for label in range(matched):
+        keys = hashing.mix(keys * np.uint64(0x9E3779B97F4A7C15) + labels[:, :, label] + np.uint64(1))
     return keys
 
 
+def trie_nodes(batch: pa.RecordBatch, fewest: int) -> Iterator[pa.RecordBatch]:
+    """Nodes of the tries over sorted rows of ``tree``, ``signature`` and ``words``, at each depth from ``fewest``.
+
+    Nodes of a single text are left out, but for the first and last ones, which may go on in other batches.
+    """
+    labels = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, LABELS)
+    tree, texts = batch["tree"].to_numpy(), hashing.mix(batch["words"].to_numpy().view(np.uint64))
+    shared = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(1)
+    shared[tree[1:] != tree[:-1]] = 0
+    for depth in range(fewest, LABELS + 1 if len(labels) else 0):
+        starts = np.append(0, np.flatnonzero(shared < depth) + 1)
+        n = np.diff(starts, append=len(labels))
+        told = n > 1
+        told[[0, -1]] = True
+        who = np.bitwise_xor.reduceat(texts, starts)[told].view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(told.sum(), depth, np.int32)), pa.array(tree[starts[told]]),
+             pa.array([prefix.tobytes() for prefix in labels[starts[told], :depth]], pa.binary()), pa.array(n[told]), pa.array(who)],
+            ["depth", "tree", "prefix", "n", "who"])
+
+
 def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """How many members each two sets of distinct numbers share."""
     members = np.concatenate(sets)
@@ -157,41 +196,58 @@ def find_groups(df: DataFrame, similarity: float = SIMILARITY, width: int = SHIN
     that share an id are linked like any others.
     """
     folder = storage.run_dir(df.sparkSession, "near-duplicates")
-    matched = matched_labels(similarity, recall)
+    fewest = fewest_labels(similarity, recall)
     texts = df.select(F.col(key).cast("long").alias("doc_id"), F.col(column).cast("binary").alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", hashing.HASHED_BYTES):
             shingles, edge, words = _shingles(part.column(1).to_pylist(), width)
             full = np.diff(edge) > 0
-            keys = _prefixes(shingles, edge, matched).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(full * TREES)]).astype(np.int32)
+            signatures = np.full(len(full), None, object)
+            signatures[full] = [labels.tobytes() for labels in _signatures(shingles, edge)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(words.view(np.int64), mask=~full), pa.ListArray.from_arrays(ends, keys.ravel())],
-                ["doc_id", "words", "keys"])
+                [part.column(0), pa.array(words.view(np.int64), mask=~full), pa.array(signatures, pa.binary())],
+                ["doc_id", "words", "signatures"])
 
-    signed = storage.write_table(texts.mapInArrow(sign, "doc_id long, words long, keys array<long>"), f"{folder}/signed")
+    signed = storage.write_table(texts.mapInArrow(sign, "doc_id long, words long, signatures binary"), f"{folder}/signed")
     classes = storage.write_table(signed.where("doc_id is not null and words is not null").groupBy("words").agg(
-        F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.min("keys").alias("keys")), f"{folder}/classes")
-
-    filed = classes.select("words", F.posexplode("keys").alias("tree", "prefix"))
-    nodes = filed.groupBy("tree", "prefix").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("words")).alias("who")).where("n > 1")
+        F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.min("signatures").alias("signatures")), f"{folder}/classes")
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from trie_nodes(batch, fewest)
+
+    filed = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
+        "words", "tree", F.col("signatures").substr(F.col("tree") * (2 * LABELS) + 1, F.lit(2 * LABELS)).alias("signature"))
+    # sorted by ranges, so that the tasks share even a node of most texts
+    nodes = storage.write_table(
+        filed.repartitionByRange("tree", "signature", "words").sortWithinPartitions("tree", "signature").mapInArrow(
+            grow, "depth int, tree int, prefix binary, n long, who long").groupBy("depth", "tree", "prefix").agg(
+            F.sum("n").alias("n"), F.bit_xor("who").alias("who")).where("n > 1"), f"{folder}/nodes")
     # nodes of the same texts in several trees are compared once, in the first of these trees
-    chosen = nodes.groupBy("n", "who").agg(F.min(F.struct("tree", "prefix")).alias("node")).select("node.*", "n")
-    met = storage.write_table(filed.join(chosen, ["tree", "prefix"]), f"{folder}/met")
+    groups = nodes.groupBy("depth", "n", "who").agg(F.count(F.lit(1)).alias("trees"), F.min(F.struct("tree", "prefix")).alias("node"))
+    seen = {row.depth: row[1:] for row in groups.groupBy("depth").agg(
+        F.count(F.lit(1)), F.count_if(F.col("trees") == 1), F.count_if(F.col("trees") == 2)).collect()}
+    matched = LABELS
+    while matched > fewest and reached_recall(*seen.get(matched, (0, 0, 0))) < recall:
+        matched -= 1
+    chosen = groups.where(F.col("depth") == matched).select("node.*", "n")
+    met = storage.write_table(filed.select("words", "tree", F.substring("signature", 1, 2 * matched).alias("prefix")).join(
+        chosen, ["tree", "prefix"]), f"{folder}/met")
 
-    wanted = met.select("words").distinct().join(classes, "words").select("least_id", F.col("words").alias("wanted"), "copies", "keys")
+    wanted = met.select("words").distinct().join(classes, "words").select("least_id", F.col("words").alias("wanted"), "copies", "signatures")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", hashing.HASHED_BYTES):
             shingles, edge, words = _shingles(part.column(0).to_pylist(), width)
             sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(edge[:-1], edge[1:])]
             right = words.view(np.int64) == part.column(1).to_numpy()  # rows may share an id
-            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(sets, pa.binary())],
+            keys = _prefix_keys(part.column(3).to_pylist(), matched).view(np.int64)
+            keys = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * TREES, keys.ravel())
+            yield pa.RecordBatch.from_arrays([*part.columns[1:3], keys, pa.array(sets, pa.binary())],
                                              ["words", "copies", "keys", "shingles"]).filter(pa.array(right))
 
-    sets = texts.join(wanted, texts["doc_id"] == wanted["least_id"]).select("text", "wanted", "copies", "keys").mapInArrow(
+    sets = texts.join(wanted, texts["doc_id"] == wanted["least_id"]).select("text", "wanted", "copies", "signatures").mapInArrow(
         gather, "words long, copies long, keys array<long>, shingles binary")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("words", F.lit(1)), blocks).cast("int")

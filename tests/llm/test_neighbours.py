@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,8 +65,39 @@ def test_one_text_of_each_class_stays(spark, near_copies):
     assert near_duplicates.keep_one_of_each(docs.where("false")).count() == 0
 
 
-def test_prefixes_shorten_with_the_recall():
-    assert near_duplicates.matched_labels(0.8, 0.5) > near_duplicates.matched_labels(0.8, 0.9995) >= 1
+def test_prefixes_shorten_until_the_recall():
+    assert near_duplicates.fewest_labels(0.8, 0.5) > near_duplicates.fewest_labels(0.8, 0.9995) >= 1
+    # of texts that each tree finds with a chance of 0.26, sixteen trees miss one in 130
+    chance = [math.comb(16, trees) * 0.262 ** trees * 0.738 ** (16 - trees) for trees in range(17)]
+    found = [round(1e6 * share) for share in (1 - chance[0], chance[1], chance[2])]
+    assert near_duplicates.reached_recall(*found) == pytest.approx(1 - chance[0], abs=1e-3)
+    assert near_duplicates.reached_recall(5, 0, 0) < near_duplicates.RECALL < near_duplicates.reached_recall(5000, 0, 0)
+
+
+@pytest.mark.parametrize("rows_at_once", [1, 7, 400])
+def test_nodes_of_sorted_tries(rows_at_once):
+    draw = random.Random(2)
+    rows = sorted((draw.randrange(3), np.array(draw.choices([1, 2], k=near_duplicates.LABELS), np.uint16).tobytes(), word)
+                  for word in range(400))
+    found, expected = Counter(), Counter()
+    for at in range(0, len(rows), rows_at_once):
+        tree, signature, words = zip(*rows[at:at + rows_at_once])
+        batch = pa.record_batch({"tree": pa.array(tree, pa.int32()), "signature": pa.array(signature, pa.binary()), "words": pa.array(words)})
+        for nodes in near_duplicates.trie_nodes(batch, 2):
+            for node in nodes.to_pylist():
+                found[node["depth"], node["tree"], node["prefix"]] += node["n"]
+    for tree, signature, _ in rows:
+        for depth in range(2, near_duplicates.LABELS + 1):
+            expected[depth, tree, signature[:2 * depth]] += 1
+    assert {node: n for node, n in found.items() if n > 1} == {node: n for node, n in expected.items() if n > 1}
+
+
+def test_long_prefixes_do_for_texts_that_hardly_differ(spark):
+    """Enough near copies, each found by most trees, end the search before the shortest prefix; none is lost."""
+    words = F.transform(F.sequence(F.lit(0), F.lit(299)), lambda at: F.concat_ws("-", F.floor(F.col("id") / 2), at))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words, F.col("id") % 2).alias("text"))
+    groups = near_duplicates.find_groups(docs)
+    assert groups.where("n_links = 1 and class_id = doc_id - doc_id % 2").count() == 3000
 
 
 def test_nearest_vectors(spark):
