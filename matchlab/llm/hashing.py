@@ -2,7 +2,8 @@
 
 All hashes are polynomials modulo 2^64 over random values of the bytes, in the manner of Rabin and
 Karp: with running sums over a block, the hash of any stretch is one difference and one product.
-Equal strings always have equal hashes; two different ones share a hash with a chance of about 2^-64.
+Equal strings always have equal hashes.  Different ones hardly ever share one by chance, but some can be made
+to: two strings of a thousand or more bytes, of two letters in Thue-Morse order, one with the letters swapped.
 """
 
 from __future__ import annotations
