@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -137,6 +138,21 @@ def test_slots_are_shared_evenly_and_few_rows_move(spark):
     assert all(row.shard == names[table[row.slot]] for row in placed)
 
 
+@pytest.mark.parametrize("names, slots", [(["a"], 2), (["a", "b", "c"], 3), (["x", "y", "z", "Über"], 101), (list("abcdefg"), 997)])
+def test_slots_by_whole_preference_lists(names, slots):
+    """Against a version that writes down every shard's order of all slots and searches it from the start at each turn."""
+    orders = []
+    for name in names:
+        offset, step = (zlib.crc32(f"{use} {name}".encode()) for use in ("offset", "step"))
+        orders.append([(offset + i * (step % (slots - 1) + 1)) % slots for i in range(slots)])
+        assert sorted(orders[-1]) == list(range(slots))
+    claimed = {}
+    while len(claimed) < slots:
+        shard = len(claimed) % len(names)
+        claimed[next(slot for slot in orders[shard] if slot not in claimed)] = shard
+    assert shards.fill_slots(names, slots) == [claimed[slot] for slot in range(slots)]
+
+
 def test_toxicity_is_learned_from_toxic_and_unlabelled_texts(spark):
     # made-up texts, of which every fourth holds a made-up insult
     draw = random.Random(3)
