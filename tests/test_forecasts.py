@@ -147,3 +147,11 @@ def test_simulated_season_against_all_outcomes(spark, monkeypatch):
     monkeypatch.setattr(simulation, "_HELD_TEAMS", 2)
     again = simulation.simulate_seasons(matches.repartition(5)).collect()
     assert {(row.SeasonFile, row.Team): row.title_chance for row in again} == pytest.approx({team: title for team, (_, title) in found.items()})
+
+
+def test_only_seasons_spread_over_tasks_send_points_on(spark, monkeypatch):
+    matches = spark.createDataFrame(season(60, "ABCD"), MATCHES)  # two files
+    settled = simulation.play_seasons(matches, runs=50).collect()
+    assert len(settled) == 8 and all(row.points is None and 0 <= row.title_chance <= 1 for row in settled)
+    monkeypatch.setattr(simulation, "_HELD_TEAMS", 2)
+    assert all(len(row.points) == 4 * 50 and row.title_chance is None for row in simulation.play_seasons(matches, runs=50).collect())
