@@ -90,6 +90,16 @@ def test_repeated_upsert_changes_nothing(spark):
     assert _rows(stream_ops.read_match_table(spark, table), loader.MATCH_COLUMNS) == first
 
 
+def test_an_upsert_writes_one_folder_for_all_its_files(spark):
+    lines = _lines(*_tables(spark))
+    table = tempfile.mkdtemp(prefix="upsert-")
+    for batch_id, part in enumerate(["file_id in (1, 3, 4)", "file_id in (2, 5)"]):
+        stream_ops.apply_deliveries(lines.where(part), table, batch_id).unpersist()
+        for name in ("matches", "quarantine"):
+            assert len([f for f in os.scandir(f"{table}/{name}") if f.is_dir()]) == batch_id + 1
+    assert _rows(stream_ops.read_match_table(spark, table), ["match_id"]) == [(20,), (21,), (22,), (30,), (31,)]
+
+
 def _stage(lines, landing, file_ids):
     for fid in file_ids:
         lines.where(F.col("file_id") == fid).coalesce(1).write.mode("append").parquet(landing)
