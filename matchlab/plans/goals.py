@@ -10,16 +10,22 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlab import storage
+from matchlab.operators.components import connected_components
 from matchlab.operators.equations import solve
 from matchlab.plans.metrics import argmax3, forecast_metrics
 
 #: Goals by which expected and scored goals of a team may still differ (its strength included) when a fit ends.
 EXACT_GOALS = 1e-8
 
+#: Teams of the largest linked group that one task may fit; its equations take 32 MB then.
+LARGEST_GROUP = 1000
+
 
 class GoalModel(NamedTuple):
     """``strengths`` has ``team``, ``attack`` and ``defence``; ``base`` and ``home`` are None if a side never scored."""
@@ -35,30 +41,104 @@ def _by_team(values: DataFrame) -> DataFrame:
         F.coalesce(-F.max(F.when(~F.col("node.attacks"), F.col("value"))), F.lit(0.0)).alias("defence"))
 
 
-def fit_goal_strengths(matches: DataFrame) -> GoalModel:
+def fit_goal_strengths(matches: DataFrame, largest_group: int = LARGEST_GROUP) -> GoalModel:
     """Fit to matches with ``HomeTeam``, ``AwayTeam``, ``FTHG`` and ``FTAG``; those with an unknown or negative score are left out.
 
-    Only the number of meetings and the goals of each pair of teams matter, so matches are read once.  Newton steps
-    follow, each a sparse system of equations with two unknowns a team (see ``equations.solve``): how well it attacks,
-    and how much it lets through.  ``base`` and ``home`` follow from these, as expected goals must add up to those scored.
+    Only the number of meetings and the goals of each pair of teams matter, so matches are read once.  Groups of
+    teams that no match links share nothing but ``base`` and ``home``.  So each is fitted by itself, unless one has
+    more than ``largest_group`` teams: then all strengths are found together, by steps over tables.
     """
     folder = storage.run_dir(matches.sparkSession, "goal_strengths")
-
+    pairs = storage.write_table(matches.where("FTHG >= 0 and FTAG >= 0").groupBy("HomeTeam", "AwayTeam").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("FTHG").alias("home_goals"), F.sum("FTAG").alias("away_goals")), f"{folder}/pairs")
+    n, home_goals, away_goals = pairs.agg(F.sum("n"), F.sum("home_goals"), F.sum("away_goals")).first()
+    if not home_goals or not away_goals:
+        teams = pairs.select(F.explode(F.array("HomeTeam", "AwayTeam")).alias("team")).distinct()
+        return GoalModel(teams.select("team", F.lit(0.0).alias("attack"), F.lit(0.0).alias("defence")), None, None)
+    groups = storage.write_table(connected_components(pairs, "HomeTeam", "AwayTeam"), f"{folder}/groups")
+    if groups.groupBy("component").count().agg(F.max("count")).first()[0] > largest_group:
+        return _fit_together(pairs, (home_goals, away_goals), folder)
+    grouped = storage.write_table(pairs.join(groups.withColumnRenamed("node", "HomeTeam"), "HomeTeam"), f"{folder}/grouped")
+    return _fit_groups(grouped, n, (home_goals, away_goals))
+
+
+class _Group:
+    """One group's likeliest strengths, if a meeting brings the home side exp(home) goals and the away side exp(away), before strengths."""
+
+    def __init__(self, pairs: pd.DataFrame, home: float, away: float):
+        self.teams, at = np.unique(np.concatenate([pairs["HomeTeam"], pairs["AwayTeam"]]), return_inverse=True)
+        size, (one, two) = len(self.teams), at.reshape(2, -1)
+        meetings = np.zeros((size, size))
+        meetings[one, two] = pairs["n"]
+        goals = np.concatenate([np.bincount(i, pairs["home_goals"], size) + np.bincount(j, pairs["away_goals"], size) for i, j in ((one, two), (two, one))])
+        self.values, self.cost = np.zeros(2 * size), math.inf  # attacks, then how much each team lets through
+        step, share = np.zeros(2 * size), 1.0
+        while True:
+            values = self.values + share * step
+            strength = np.exp(values[:size, None] + values[size:])
+            self.rates = [math.exp(home) * meetings * strength, math.exp(away) * meetings.T * strength]
+            rate = sum(self.rates)
+            cost = rate.sum() - goals @ values + values @ values / 2
+            if not cost <= self.cost + 1e-12 * abs(self.cost):  # too far: take half the step
+                share /= 2
+                continue
+            self.values, self.cost, share = values, cost, 1.0
+            sums = np.concatenate([rate.sum(1), rate.sum(0)])
+            self.matrix = np.block([[np.zeros_like(rate), rate], [rate.T, np.zeros_like(rate)]]) + np.diag(1 + sums)
+            slope = goals - sums - values
+            if np.abs(slope).max() <= max(EXACT_GOALS, 1e-12 * sums.max()):
+                return
+            step = np.linalg.solve(self.matrix, slope)
+
+    def totals(self) -> pd.DataFrame:
+        """Cost, expected goals of the home and away sides, and how these change with ``home`` and ``away``."""
+        sides = np.stack([np.concatenate([r.sum(1), r.sum(0)]) for r in self.rates], 1)
+        expected = [r.sum() for r in self.rates]
+        change = np.diag(expected) - sides.T @ np.linalg.solve(self.matrix, sides)
+        return pd.DataFrame([[self.cost, *expected, change[0, 0], change[0, 1], change[1, 1]]])
+
+    def strengths(self) -> pd.DataFrame:
+        attack, leak = self.values.reshape(2, -1)
+        return pd.DataFrame({"team": self.teams, "attack": attack, "defence": -leak})
+
+
+def _fit_groups(pairs: DataFrame, n: int, scored: tuple[int, int]) -> GoalModel:
+    """Newton steps for the goals of either side; each fits all groups in parallel and adds up a few numbers of each."""
+    names = ["cost", "home", "away", "home_home", "home_away", "away_away"]
+    scored = np.array(scored, float)
+    found, step, before = np.log(scored / n), np.zeros(2), math.inf
+    while True:
+        home, away = map(float, found + step)
+        sums = pairs.groupBy("component").applyInPandas(
+            lambda group: _Group(group, home, away).totals(), ", ".join(f"{name} double" for name in names)).agg(
+            *[F.sum(name) for name in names]).first()
+        cost = sums[0] - scored @ (home, away)
+        if cost > before + 1e-12 * abs(before):  # too far: take half the step
+            step /= 2
+            continue
+        found, before = np.array([home, away]), cost
+        step = np.linalg.solve([[sums[3], sums[4]], [sums[4], sums[5]]], scored - sums[1:3])
+        if np.abs(step).max() <= 1e-8:  # the next error is about the square of this step
+            home, away = map(float, found + step)
+            strengths = pairs.groupBy("component").applyInPandas(
+                lambda group: _Group(group, home, away).strengths(), "team string, attack double, defence double")
+            return GoalModel(strengths, away, home - away)
+
+
+def _fit_together(pairs: DataFrame, scored: tuple[int, int], folder: str) -> GoalModel:
+    """Newton steps, each a sparse system of equations with two unknowns a team (see ``equations.solve``): how well
+    it attacks, and how much it lets through.  ``base`` and ``home`` follow from these, as expected goals must add up
+    to those scored.
+    """
     def node(team: str, attacks: bool) -> Column:
         return F.struct(F.lit(attacks).alias("attacks"), F.col(team).alias("team"))
 
-    pairs = matches.where("FTHG >= 0 and FTAG >= 0").groupBy("HomeTeam", "AwayTeam").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("FTHG").alias("home_goals"), F.sum("FTAG").alias("away_goals"))
     duels = storage.write_table(pairs.select("n", F.inline(F.array(
         F.struct(node("HomeTeam", True).alias("one"), node("AwayTeam", False).alias("two"), F.lit(True).alias("at_home"),
                  F.col("home_goals").alias("goals")),
         F.struct(node("AwayTeam", True).alias("one"), node("HomeTeam", False).alias("two"), F.lit(False).alias("at_home"),
                  F.col("away_goals").alias("goals"))))), f"{folder}/duels")
-    scored = duels.agg(F.sum(F.when(F.col("at_home"), F.col("goals"))), F.sum(F.when(~F.col("at_home"), F.col("goals")))).first()
     values = duels.select(F.explode(F.array("one", "two")).alias("node")).distinct().withColumn("value", F.lit(0.0))
-    if not scored[0] or not scored[1]:
-        return GoalModel(_by_team(values), None, None)
-
     moves = values.withColumn("move", F.lit(0.0))
     before, share, first, number = math.inf, 1.0, None, 0
     while True:

@@ -33,6 +33,23 @@ def test_fit_has_no_slope_left(spark, small_dir):
     assert max(map(abs, _slopes(rows, goals.fit_goal_strengths(matches)))) < 1e-6
 
 
+def test_large_groups_are_fitted_together(spark):
+    # made-up scores
+    rows = [("a", "b", 2, 1), ("b", "a", 0, 3)]
+    matches = spark.createDataFrame(rows, "HomeTeam string, AwayTeam string, FTHG int, FTAG int")
+    assert max(map(abs, _slopes(rows, goals.fit_goal_strengths(matches, largest_group=1)))) < 1e-6
+
+
+def test_small_groups_take_few_jobs(spark, small_dir):
+    matches = jobs.matches(spark, small_dir)
+    spark.sparkContext.setJobGroup("goal fit", "fit of small groups")
+    try:
+        goals.fit_goal_strengths(matches).strengths.collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("goal fit")) < 100
+
+
 def test_chances_sum_over_all_scores(spark):
     means = [(1.4, 1.1), (0.01, 6.0), (30.0, 28.0), (900.0, 1.0)]
     rows = spark.createDataFrame(means, "h double, a double").select("h", goals.result_chances(F.col("h"), F.col("a")).alias("p")).collect()
