@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from matchlab.operators import form
+from matchlab.operators import elo, form
 from matchlab.sources import loader
 from matchlab.streaming import deliveries as stream_ops
 
@@ -162,6 +162,16 @@ def test_live_ratings_equal_one_ordered_pass(spark):
         assert n == counts[team]
 
 
+def test_pools_are_rated_in_one_pass(spark):
+    matches = _expected(*_tables(spark))
+    pools = elo.rating_pools(matches)
+    rated = stream_ops.rate_pools(matches.localCheckpoint(), pools.localCheckpoint())
+    ratings, counts = _sequential_ratings(matches)
+    assert {r.team: r.matches for r in rated.collect()} == counts
+    assert {r.team: r.rating for r in rated.collect()} == pytest.approx(ratings, abs=1e-9)
+    assert "Aggregate" not in rated._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _batch_form(matches):
     """Each team's form from the batch operators, put together by plain loops."""
     team_rows = form.team_match_rows(matches)
