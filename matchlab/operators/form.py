@@ -117,21 +117,31 @@ def earlier_team_features(team_rows: DataFrame, window: int = 5) -> DataFrame:
     return rows.withColumns(means).drop(*groups)
 
 
-def latest_form(team_rows: DataFrame) -> DataFrame:
+def latest_form(team_rows: DataFrame, window: int = 5) -> DataFrame:
     """One row per team: form and season means at its last match, and venue means at its last one on each side.
 
-    ``team_rows`` must hold all matches of its teams.  Nothing is shuffled after ``team_features``.
+    ``team_rows`` must hold all matches of its teams.  Each team's rows are numbered from its last one backwards, in
+    all and by side, so one sort serves all means and no frame is worked out for the other rows.
     """
-    order = F.struct("match_date", "match_id", F.col("side") == "away")
-    names = [f"{m}_roll" for m, _ in MEASURES] + [f"Season_{m}_avg" for m, _ in MEASURES]
-    venue = F.struct(*[f"Venue_{m}_roll" for m, _ in MEASURES])
-    last = team_features(team_rows).groupBy("Team").agg(
-        F.max_by(F.struct("match_date", "SeasonFile", *names), order).alias("last"),
-        *[F.max_by(venue, F.when(F.col("side") == side, order)).alias(side) for side in ("home", "away")])
+    backwards = Window.partitionBy("Team").orderBy(F.desc("match_date"), F.desc("match_id"), "side")
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = team_rows.withColumns({
+        "_place": F.row_number().over(backwards), "_season": F.first("SeasonFile").over(so_far),
+        "_home": F.count_if(F.col("side") == "home").over(so_far), "_away": F.count_if(F.col("side") == "away").over(so_far)})
+
+    def means(prefix: str, taken: Column, minimum: int) -> list[Column]:
+        values = {name: F.when(taken, F.col(source)) for name, source in MEASURES}
+        return [F.when(F.count(v) >= minimum, F.avg(v)).alias(prefix.format(name)) for name, v in values.items()]
+
+    last = rows.groupBy("Team").agg(
+        F.max("match_date").alias("last_match_date"), F.max("_season").alias("SeasonFile"),
+        *means("{}_roll", F.col("_place") <= window, window), *means("Season_{}_avg", F.col("SeasonFile") == F.col("_season"), 1),
+        *[mean for side, prefix in (("home", "Home_Home"), ("away", "Away_Away")) for mean in means(
+            prefix + "_{}_roll", (F.col("side") == side) & (F.col(f"_{side}") <= VENUE_WINDOW), VENUE_MINIMUM)])
     return last.select(
-        F.col("Team").alias("team"), F.col("last.match_date").alias("last_match_date"), "last.SeasonFile", *[f"last.{name}" for name in names],
-        *[F.col(f"{side}.Venue_{m}_roll").alias(f"{prefix}_{m}_roll")
-          for side, prefix in (("home", "Home_Home"), ("away", "Away_Away")) for m in ("PTS", "GF", "GA")])
+        F.col("Team").alias("team"), "last_match_date", "SeasonFile", *[f"{m}_roll" for m, _ in MEASURES],
+        *[f"Season_{m}_avg" for m, _ in MEASURES],
+        *[f"{prefix}_{m}_roll" for prefix in ("Home_Home", "Away_Away") for m in ("PTS", "GF", "GA")])
 
 
 def rolling_form(team_rows: DataFrame, window: int = 5, include_current: bool = True) -> DataFrame:

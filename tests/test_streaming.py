@@ -244,3 +244,15 @@ def test_ratings_survive_a_crash_after_the_upsert(spark, monkeypatch):
             stream_ops.update_ratings(spark, f"{base}/table", f"{base}/state", lines.where("file_id in (3, 5)"), 1)
     stream_ops.update_ratings(spark, f"{base}/table", f"{base}/state", lines.where("file_id in (3, 5)"), 1)
     assert _rows(stream_ops.read_ratings(spark, f"{base}/state"), ["team", "matches"]) == [("Oak", 2), ("Pine", 2)]
+
+
+def test_latest_form_needs_one_window(spark):
+    # made-up matches: the last home match of Ash is its sixth, its last away match its first of a new season
+    rows = [(n, "home" if n < 7 else "away", "A 2019-20.csv" if n < 7 else "A 2020-21.csv", _t(n).date(), "Ash", n, 1, 3) for n in range(1, 8)]
+    team_rows = spark.createDataFrame(rows, "match_id bigint, side string, SeasonFile string, match_date date, Team string, GF int, GA int, Points int")
+    latest = form.latest_form(team_rows)
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+    row = latest.first()
+    assert (row.last_match_date, row.SeasonFile, row.GF_roll, row.Season_GF_avg) == (_t(7).date(), "A 2020-21.csv", 5.0, 7.0)
+    assert (row.Home_Home_GF_roll, row.Away_Away_GF_roll) == (4.0, None)
