@@ -23,6 +23,8 @@ ORDER = ("match_date", "match_id")
 # Venue form uses the last five home (or away) matches and needs three values.
 VENUE_WINDOW = 5
 VENUE_MINIMUM = 3
+#: Team rows that one task sorts for the window means, about.
+ROWS_PER_TASK = 250_000
 MEASURES = (("GF", "GF"), ("GA", "GA"), ("PTS", "Points"))
 
 
@@ -81,14 +83,19 @@ def venue_columns(include_current: bool = True, window: int = VENUE_WINDOW,
             for name, src in MEASURES}
 
 
+def _by_team(matches: DataFrame) -> DataFrame:
+    """The team rows partitioned by ``Team``, in as many partitions as keep a task's sorts small."""
+    n_tasks = max(2 * matches.count() // ROWS_PER_TASK, matches.sparkSession.sparkContext.defaultParallelism)
+    return team_match_rows(matches).repartition(n_tasks, "Team")
+
+
 def team_features(team_rows: DataFrame, window: int = 5, include_current: bool = True) -> DataFrame:
     """Form, season and venue means on every team row.
 
-    The explicit exchange on ``Team`` satisfies all three window
+    Rows that are partitioned by ``Team`` satisfy all three window
     partitionings, so the plan has one shuffle and three sorts.
     """
-    rows = team_rows.repartition("Team")
-    return (rows.withColumns(form_columns(window, include_current))
+    return (team_rows.withColumns(form_columns(window, include_current))
             .withColumns(season_columns(include_current))
             .withColumns(venue_columns(include_current)))
 
@@ -100,9 +107,8 @@ def earlier_team_features(team_rows: DataFrame, window: int = 5) -> DataFrame:
     frames reach back by these numbers.  So a fixture gets the values that a match played on its day would
     have, and adding a fixture changes no other row.
     """
-    rows = team_rows.repartition("Team")
     groups = {"_played": ["Team"], "_played_season": ["Team", "SeasonFile"], "_played_venue": ["Team", "side"]}
-    rows = rows.withColumns({name: F.count("Points").over(
+    rows = team_rows.withColumns({name: F.count("Points").over(
         Window.partitionBy(*keys).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)) for name, keys in groups.items()})
 
     def earlier(name: str, length: int) -> Window:
@@ -232,7 +238,7 @@ def match_form_features(matches: DataFrame, window: int = 5, include_current: bo
     """
     if skip_unplayed and include_current:
         raise ValueError("a match without a result has no values of its own: skip_unplayed needs include_current=False")
-    rows = team_match_rows(matches)
+    rows = _by_team(matches)
     feats = earlier_team_features(rows, window) if skip_unplayed else team_features(rows, window, include_current)
     per_side = ["GF_roll", "GA_roll", "PTS_roll", "Season_GF_avg", "Season_GA_avg", "Season_PTS_avg",
                 "Venue_GF_roll", "Venue_GA_roll", "Venue_PTS_roll"]

@@ -155,3 +155,17 @@ def test_only_seasons_spread_over_tasks_send_points_on(spark, monkeypatch):
     assert len(settled) == 8 and all(row.points is None and 0 <= row.title_chance <= 1 for row in settled)
     monkeypatch.setattr(simulation, "_HELD_TEAMS", 2)
     assert all(len(row.points) == 4 * 50 and row.title_chance is None for row in simulation.play_seasons(matches, runs=50).collect())
+
+
+@pytest.mark.parametrize("include_current", [False, True])
+def test_window_tasks_stay_small_as_matches_grow(spark, monkeypatch, include_current):
+    # made-up matches of 40 teams
+    matches = spark.range(400).selectExpr(
+        "id AS match_id", "'A 2019-20.csv' AS SeasonFile", "date_add(date'2019-08-01', int(id div 20)) AS match_date",
+        "concat('t', id % 20) AS HomeTeam", "concat('t', 20 + (id * 7) % 20) AS AwayTeam", "int(id % 4) AS FTHG", "int(id % 3) AS FTAG",
+        "int(id % 3) AS Result")
+    expected = form.match_form_features(matches, include_current=include_current)
+    monkeypatch.setattr(form, "ROWS_PER_TASK", 40)
+    assert form._by_team(matches).rdd.getNumPartitions() == 20
+    found = form.match_form_features(matches, include_current=include_current)
+    assert found.count() == 400 and found.exceptAll(expected).isEmpty()
