@@ -56,6 +56,19 @@ def test_split_is_exact_and_deterministic(spark):
     assert sorted(a.select(*key).collect()) == sorted(b.select(*key).collect())
 
 
+def test_split_keeps_quotas_where_ids_repeat(spark):
+    frame = _frame(spark)
+    split = modeling.stratified_split(frame.unionAll(frame).unionAll(frame))
+    assert split.count() == 3 * 82 and split.where("is_test").count() == math.ceil(0.2 * 3 * 82)
+    sizes = {(r["Result"], r["fold"]): r["count"] for r in split.groupBy("Result", "fold").count().collect()}
+    assert sizes[0, None] == 25 and [sizes[0, f] for f in range(5)] == [19] * 5
+
+
+def test_split_shuffles_no_features(spark, capsys):
+    modeling.stratified_split(_frame(spark)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_folds_are_balanced_larger_first(spark):
     split = modeling.stratified_split(_frame(spark))
     train = split.where(~F.col("is_test"))
