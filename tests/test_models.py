@@ -196,6 +196,15 @@ def test_expanding_models_equal_separate_fits(spark):
         assert np.allclose(model.intercepts, alone.intercepts, atol=1e-7)
 
 
+def test_fold_models_fitted_together_equal_separate_fits(spark):
+    train = modeling.stratified_split(_frame(spark, (50, 35, 25))).where(~F.col("is_test"))
+    models = modeling.fit_models(train.withColumn("_g", F.col("fold")), range(5), lambda fold, group: fold != group)
+    for fold, model in models.items():
+        alone = modeling.fit_outcome_model(train.where(F.col("fold") != fold))
+        assert model.n_train == alone.n_train
+        assert np.allclose(model.weights, alone.weights, atol=1e-7)
+
+
 def test_keyed_scoring_equals_per_model_scoring(spark):
     frame = _frame(spark, (30, 20, 15))
     rows = frame.withColumn("_g", F.pmod(F.col("match_id"), F.lit(3)))
